@@ -80,7 +80,7 @@ class PathSpec:
 
     @property
     def alpha(self) -> float:
-        return 1.0 if self.method == "lasso" else 0.0
+        return 0.0 if self.method == "ridge" else 1.0
 
 
 def grid_for(spec: PathSpec, c_all: np.ndarray, usable: np.ndarray, n: float, p: int) -> np.ndarray:
@@ -94,6 +94,10 @@ def grid_for(spec: PathSpec, c_all: np.ndarray, usable: np.ndarray, n: float, p:
 
 
 def solve_standardized(spec: PathSpec, R, c, usable, grid, var_y):
+    if spec.method == "ols":
+        Ru = np.where(usable[:, None] & usable[None, :], R, 0.0)
+        b = solvers.ols_pivoted(Ru, c)
+        return np.tile(b, (len(grid), 1)), np.ones(len(grid), dtype=bool)
     if spec.method == "lasso":
         betas, conv = solvers.lasso_path(R, c, usable, grid)
     else:
@@ -108,8 +112,9 @@ def _fit_rows(outcome, grid, betas_std, sd, mom, total, shift, p, conv):
     for s in range(len(grid)):
         b = betas_std[s] / sd
         b[betas_std[s] == 0] = 0.0
-        intercept = float(mom.mean_y[0] - mom.mean_x @ b)
-        sse = held_out_sse(total, shift, p, intercept, b)
+        fit_b = np.where(np.isnan(b), 0.0, b)
+        intercept = float(mom.mean_y[0] - mom.mean_x @ fit_b)
+        sse = held_out_sse(total, shift, p, intercept, fit_b)
         nz = np.nonzero(b)[0]
         rows.append((outcome, -1, s + 1, float(grid[s]), None, None, intercept, nz.astype(np.int32).tolist(), b[nz].tolist(), max(sse, 0.0) / total.n, int(round(total.n)), bool(conv[s])))
     return rows
@@ -271,7 +276,7 @@ def fill_with(features: Column, means: Column) -> Column:
     return F.zip_with(features, means, lambda x, m: F.coalesce(x, m))
 
 
-def tall_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes: list[str], impute: bool = False, rows: DataFrame | None = None) -> FitResult:
+def tall_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes: list[str], impute: bool = False, rows: DataFrame | None = None, means: DataFrame | None = None) -> FitResult:
     """Fit every outcome in ``outcomes`` with the tall (moments) route."""
     p, q = design.p, len(all_outcomes)
     wanted = [all_outcomes.index(o) for o in outcomes]
@@ -283,7 +288,7 @@ def tall_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
     keep = F.array(*[F.lit(k) for k in wanted])
 
     if impute:
-        means = impute_means(base_rows, q, p)
+        means = means if means is not None else impute_means(base_rows, q, p)
         exploded = (
             base_rows.select("fold", "features", F.posexplode("scores").alias("k", "y"))
             .filter(F.col("y").isNotNull() & F.array_contains(keep, F.col("k")))
@@ -332,13 +337,13 @@ def tall_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
     return FitResult(_persist(solved), design.terms, list(outcomes))
 
 
-def fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes: list[str], impute: bool = False, rows: DataFrame | None = None) -> FitResult:
+def fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes: list[str], impute: bool = False, rows: DataFrame | None = None, means: DataFrame | None = None) -> FitResult:
     """Fit with the route that suits the design's width."""
     if design.p <= TALL_MAX_PREDICTORS:
-        return tall_fit(design, spec, outcomes, all_outcomes, impute=impute, rows=rows)
+        return tall_fit(design, spec, outcomes, all_outcomes, impute=impute, rows=rows, means=means)
     from .wide import wide_fit
 
-    return wide_fit(design, spec, outcomes, all_outcomes, impute=impute, rows=rows)
+    return wide_fit(design, spec, outcomes, all_outcomes, impute=impute, rows=rows, means=means)
 
 
 # --- scoring --------------------------------------------------------------------------

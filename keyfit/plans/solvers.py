@@ -351,7 +351,7 @@ def _group_cd(R, B, G, lam, W, sweeps, tol):
     return False
 
 
-def _group_refine(R, C, B, lam, A, iters=500, tol=1e-15):
+def _group_refine(R, C, B, lam, A, iters=300, tol=1e-14):
     """Solve the block KKT system on support A by reweighted linear solves.
 
     With the block norms fixed the conditions are linear,
@@ -389,42 +389,62 @@ def group_kkt_violation(R, C, B, lam, usable):
     return max(v1, v2, 0.0)
 
 
+def _fista_group(R, C, B, lam, Lip, usable, iters):
+    """Accelerated proximal gradient for the multi-response lasso, with gradient restarts."""
+    Y = B.copy()
+    prev = B.copy()
+    t = 1.0
+    step = 1.0 / Lip
+    mask = usable[:, None]
+    for _ in range(iters):
+        Z = Y - (R @ Y - C) * step
+        norms = np.sqrt(np.einsum("ij,ij->i", Z, Z))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            shrink = np.where(norms > lam * step, 1.0 - lam * step / norms, 0.0)
+        Bn = np.where(mask, Z * shrink[:, None], 0.0)
+        if np.sum((Y - Bn) * (Bn - prev)) > 0:
+            t = 1.0
+        tn = 0.5 * (1.0 + np.sqrt(1.0 + 4.0 * t * t))
+        Y = Bn + ((t - 1.0) / tn) * (Bn - prev)
+        prev, t = Bn, tn
+    return prev
+
+
 def group_lasso_path(R, C, usable, lambdas, tol: float = 1e-9):
     """Multi-response lasso: B (p x q) at each penalty, group penalty on rows of B.
 
-    Block coordinate descent finds the support; a reweighted exact solve on that
-    support polishes the solution; the block KKT conditions over all predictors
-    decide whether it is accepted.
+    Accelerated proximal gradient (warm-started along the path) finds the support;
+    a reweighted exact solve on that support polishes the solution; the block KKT
+    conditions over all predictors decide whether it is accepted.
     """
     p, q = C.shape
     B = np.zeros((p, q))
     out = np.zeros((len(lambdas), p, q))
-    conv = np.ones(len(lambdas), dtype=bool)
-    idx = np.where(usable)[0]
+    conv = np.zeros(len(lambdas), dtype=bool)
+    u = np.where(usable)[0]
+    if u.size == 0:
+        return out, np.ones(len(lambdas), dtype=bool)
+    Lip = float(np.linalg.eigvalsh(R[np.ix_(u, u)]).max()) * 1.0001
     for li, lam in enumerate(lambdas):
-        ok = False
-        for _outer in range(50):
-            G = C - R @ B
-            act = np.any(B != 0, axis=1)
-            norms = np.linalg.norm(G, axis=1)
-            viol = usable & ~act & (norms > lam)
-            W = np.where(act | viol)[0]
-            _group_cd(R, B, G, lam, W, 30, 1e-10)
+        iters = 100
+        for _attempt in range(12):
+            B = _fista_group(R, C, B, lam, Lip, usable, iters)
             A = np.where(np.any(B != 0, axis=1))[0]
-            if A.size:
+            if A.size == 0:
+                if group_kkt_violation(R, C, B, lam, usable) <= tol * max(1.0, lam):
+                    conv[li] = True
+                    break
+            else:
                 BA = _group_refine(R, C, B, lam, A)
                 if BA is not None:
-                    trial = B.copy()
-                    trial[:] = 0.0
+                    trial = np.zeros((p, q))
                     trial[A] = BA
                     if group_kkt_violation(R, C, trial, lam, usable) <= tol * max(1.0, lam):
-                        B, ok = trial, True
+                        B = trial
+                        conv[li] = True
                         break
-            if group_kkt_violation(R, C, B, lam, usable) <= tol * max(1.0, lam):
-                ok = True
-                break
+            iters *= 2
         out[li] = B
-        conv[li] = ok
     return out, conv
 
 

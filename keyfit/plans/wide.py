@@ -63,7 +63,7 @@ def lasso_path_dense(Xs: np.ndarray, yc: np.ndarray, usable: np.ndarray, lambdas
     return betas, np.zeros(L, dtype=bool)
 
 
-def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes: list[str], impute: bool = False, rows: DataFrame | None = None) -> FitResult:
+def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes: list[str], impute: bool = False, rows: DataFrame | None = None, means: DataFrame | None = None) -> FitResult:
     if spec.method != "lasso":
         raise ValueError("the wide route fits the lasso only")
     p, q = design.p, len(all_outcomes)
@@ -76,11 +76,12 @@ def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
         raise MemoryError(
             f"wide design of {n_rows} rows x {p} predictors exceeds the per-group budget of {MAX_GROUP_BYTES} bytes"
         )
-    means = None
+    means_bc = None
     if impute:
-        means = impute_means(base_rows, q, p)
-        packed = means.agg(F.map_from_entries(F.collect_list(F.struct("k", "means"))).alias("means_by_k"), F.lit(1).alias("_one"))
-        base_rows = base_rows.withColumn("_one", F.lit(1)).join(F.broadcast(packed), "_one").drop("_one")
+        means = means if means is not None else impute_means(base_rows, q, p)
+        # Imputation values are model parameters, bounded by outcomes x predictors.
+        table = {int(r["k"]): np.array([np.nan if v is None else v for v in r["means"]], dtype=float) for r in means.collect()}
+        means_bc = base_rows.sparkSession.sparkContext.broadcast(table)
     groups = F.array(*[F.lit(g) for g in range(-1, spec.n_folds if spec.cv else 0)])
     replicated = base_rows.withColumn("grp", F.explode(groups))
     names = list(all_outcomes)
@@ -96,8 +97,7 @@ def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
             has_y = ~np.isnan(Y[:, k])
             Xk = X
             if impute:
-                mk = pdf["means_by_k"].iloc[0].get(k) if len(pdf) else None
-                mk = np.array([np.nan if v is None else v for v in mk], dtype=float) if mk is not None else np.full(p, np.nan)
+                mk = means_bc.value.get(k, np.full(p, np.nan))
                 Xk = np.where(np.isnan(X), mk[None, :], X)
                 has_y = has_y & ~np.isnan(Xk).any(axis=1)
             train = has_y if grp == -1 else has_y & (fold != grp)

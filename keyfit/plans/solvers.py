@@ -133,15 +133,24 @@ def _cd_polish(R, c, beta, lam, usable, tol, max_sweeps=20000):
 
 
 class _ActiveSet:
-    """Active predictors with their signs and the inverse of R restricted to them."""
+    """Active predictors with their signs, the inverse of R on them, and R's columns.
+
+    The columns ``R[:, active]`` are kept in one contiguous block that grows and
+    shrinks with the set, so a step of the path is one matrix-vector product.
+    """
 
     def __init__(self, R):
         self.R = R
         self.idx: list[int] = []
         self.sign: list[float] = []
         self.inv = np.zeros((0, 0))
+        self.cols = np.empty((R.shape[0], 16))
         self.updates = 0
 
+    @property
+    def block(self):
+        return self.cols[:, : len(self.idx)]
+
     def refresh(self):
         if self.idx:
             self.inv = np.linalg.inv(self.R[np.ix_(self.idx, self.idx)])
@@ -151,8 +160,9 @@ class _ActiveSet:
 
     def try_add(self, j, s, dep_tol=1e-10):
         R = self.R
-        if self.idx:
-            b = R[self.idx, j]
+        k = len(self.idx)
+        if k:
+            b = self.cols[j, :k]
             mb = self.inv @ b
             schur = R[j, j] - b @ mb
         else:
@@ -160,25 +170,36 @@ class _ActiveSet:
             schur = R[j, j]
         if schur <= dep_tol * R[j, j]:
             return False
-        k = len(self.idx)
         inv = np.empty((k + 1, k + 1))
         inv[:k, :k] = self.inv + np.outer(mb, mb) / schur
         inv[:k, k] = -mb / schur
         inv[k, :k] = -mb / schur
         inv[k, k] = 1.0 / schur
         self.inv = inv
+        if k == self.cols.shape[1]:
+            grown = np.empty((R.shape[0], 2 * k))
+            grown[:, :k] = self.cols
+            self.cols = grown
+        self.cols[:, k] = R[:, j]
         self.idx.append(j)
         self.sign.append(s)
         self._bump()
         return True
 
     def drop(self, pos):
+        last = len(self.idx) - 1
+        if pos != last:
+            self.idx[pos], self.idx[last] = self.idx[last], self.idx[pos]
+            self.sign[pos], self.sign[last] = self.sign[last], self.sign[pos]
+            perm = np.arange(last + 1)
+            perm[pos], perm[last] = last, pos
+            self.inv = self.inv[np.ix_(perm, perm)]
+            self.cols[:, [pos, last]] = self.cols[:, [last, pos]]
         inv = self.inv
-        keep = [i for i in range(len(self.idx)) if i != pos]
-        col = inv[keep, pos]
-        self.inv = inv[np.ix_(keep, keep)] - np.outer(col, col) / inv[pos, pos]
-        del self.idx[pos]
-        del self.sign[pos]
+        col = inv[:last, last]
+        self.inv = inv[:last, :last] - np.outer(col, col) / inv[last, last]
+        self.idx.pop()
+        self.sign.pop()
         self._bump()
 
     def _bump(self):
@@ -187,7 +208,14 @@ class _ActiveSet:
             self.refresh()
 
 
-def lasso_path(R, c, usable, lambdas, tol: float = 1e-9):
+def _kkt_from_gradient(G, beta, lam, usable):
+    act = beta != 0
+    v1 = np.max(np.abs(G[act] - lam * np.sign(beta[act])), initial=0.0)
+    v2 = np.max(np.abs(G[usable & ~act]) - lam, initial=0.0)
+    return max(v1, v2, 0.0)
+
+
+def lasso_path(R, c, usable, lambdas, tol: float = 1e-9, start=None):
     """Exact lasso solutions (standardized scale) at each penalty.
 
     Follows the piecewise-linear solution path (homotopy) from the largest useful
@@ -197,7 +225,9 @@ def lasso_path(R, c, usable, lambdas, tol: float = 1e-9):
     keeps the optimality conditions (its gradient is tied to the active ones).  At
     each requested penalty the solution is recomputed from the active set and
     checked against the KKT conditions; a failed check is repaired by coordinate
-    descent.  Returns (betas of shape (len(lambdas), p), converged flags).
+    descent.  ``start = (lam0, beta0)`` resumes the path from a known solution at
+    ``lam0`` (all requested penalties must be below it).  Returns (betas of shape
+    (len(lambdas), p), converged flags).
     """
     lambdas = np.asarray(lambdas, dtype=float)
     L, p = len(lambdas), c.shape[0]
@@ -208,20 +238,38 @@ def lasso_path(R, c, usable, lambdas, tol: float = 1e-9):
     idx = np.where(usable)[0]
     if idx.size == 0:
         return out, conv
-    cu = np.abs(c[idx])
-    lam = float(cu.max())
-    gi = 0
-    while gi < L and grid[gi] >= lam:
-        gi += 1  # zero solution
-    if gi == L or lam <= 0:
-        return out, conv
-    beta = np.zeros(p)
-    g = c.copy()
     act = _ActiveSet(R)
     in_act = np.zeros(p, dtype=bool)
-    j0 = int(idx[np.argmax(cu)])
-    act.try_add(j0, float(np.sign(c[j0])))
-    in_act[j0] = True
+    gi = 0
+    if start is None:
+        cu = np.abs(c[idx])
+        lam = float(cu.max())
+        while gi < L and grid[gi] >= lam:
+            gi += 1  # zero solution
+        if gi == L or lam <= 0:
+            return out, conv
+        beta = np.zeros(p)
+        g = c.copy()
+        j0 = int(idx[np.argmax(cu)])
+        act.try_add(j0, float(np.sign(c[j0])))
+        in_act[j0] = True
+    else:
+        lam, beta = float(start[0]), np.array(start[1], dtype=float)
+        for j in np.nonzero(beta)[0]:
+            if act.try_add(int(j), float(np.sign(beta[j]))):
+                in_act[j] = True
+        g = c - R @ beta
+        if not act.idx:
+            # resume from zero: the first predictor enters where its gradient meets the penalty
+            cu = np.abs(g[idx])
+            lam = min(lam, float(cu.max()))
+            while gi < L and grid[gi] >= lam:
+                gi += 1
+            if gi == L or lam <= 0:
+                return out, conv
+            j0 = int(idx[np.argmax(cu)])
+            act.try_add(j0, float(np.sign(g[j0])))
+            in_act[j0] = True
     blocked = np.zeros(p, dtype=bool)
     last_dropped = -1
     scale = max(lam, 1e-300)
@@ -233,7 +281,7 @@ def lasso_path(R, c, usable, lambdas, tol: float = 1e-9):
         A = act.idx
         sA = np.array(act.sign)
         u = act.inv @ sA if A else np.zeros(0)
-        a = R[:, A] @ u if A else np.zeros(p)
+        a = act.block @ u if A else np.zeros(p)
         d_grid = lam - grid[gi]
         # entering predictors
         cand = usable & ~in_act & ~blocked
@@ -273,8 +321,9 @@ def lasso_path(R, c, usable, lambdas, tol: float = 1e-9):
                 if np.all(np.sign(bA) == sA) or np.all(np.abs(bA[np.sign(bA) != sA]) < 1e-12):
                     beta[:] = 0.0
                     beta[A] = bA
-            g = c - R @ beta
-            ok = kkt_violation(R, c, beta, lam, usable) <= tol * max(1.0, lam)
+            nz = np.nonzero(beta)[0]
+            g = c - R[:, nz] @ beta[nz] if nz.size else c.copy()
+            ok = _kkt_from_gradient(g, beta, lam, usable) <= tol * max(1.0, lam)
             if not ok:
                 ok = _cd_polish(R, c, beta, lam, usable, tol * max(1.0, lam))
                 # restart the path state from the repaired solution

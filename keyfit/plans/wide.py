@@ -29,38 +29,64 @@ from .design import Design
 from .fitting import FIT_SCHEMA, FitResult, PathSpec, _persist, impute_means
 
 MAX_GROUP_BYTES = 6 * 1024**3
+_DEBUG = False
 
 
-def lasso_path_dense(Xs: np.ndarray, yc: np.ndarray, usable: np.ndarray, lambdas: np.ndarray, first: int | None = None, rounds: int = 30):
+def lasso_path_dense(Xs: np.ndarray, yc: np.ndarray, usable: np.ndarray, lambdas: np.ndarray, first: int | None = None, rounds: int = 40):
     """Exact lasso path on standardized columns ``Xs`` (n x p) and centered ``yc``.
 
     Returns (betas (L x p), converged flags).  Works on a growing candidate set so
-    only the candidates' Gram is ever formed.
+    only the candidates' Gram is ever formed.  Penalties are handled in decreasing
+    order; once the solution at a penalty is verified over all predictors, later
+    rounds resume the path from it instead of starting again.
     """
     n, p = Xs.shape
     L = len(lambdas)
+    order = np.argsort(-lambdas, kind="stable")
+    grid = lambdas[order]
     c = Xs.T @ yc / n
     score = np.where(usable, np.abs(c), -1.0)
     k0 = min(int(usable.sum()), first if first is not None else max(2 * n + 50, 200))
     S = np.sort(np.argsort(-score)[:k0])
     betas = np.zeros((L, p))
-    conv = np.zeros(L, dtype=bool)
+    conv = np.ones(L, dtype=bool)
+    done = 0  # grid[:done] are verified
+    start = None
     for _ in range(rounds):
+        if done == L:
+            break
         XS = Xs[:, S]
         R = XS.T @ XS / n
-        bS, cv = solvers.lasso_path(R, c[S], usable[S], lambdas)
-        fitted = XS @ bS.T  # n x L
-        G = c[:, None] - Xs.T @ fitted / n  # p x L
+        st = None if start is None else (start[0], start[1][S])
+        bS, cv = solvers.lasso_path(R, c[S], usable[S], grid[done:], start=st)
         inS = np.zeros(p, dtype=bool)
         inS[S] = True
-        viol = (np.abs(G) > lambdas[None, :] * (1 + 1e-9) + 1e-12) & (usable & ~inS)[:, None]
-        betas[:] = 0.0
-        betas[:, S] = bS
-        conv = cv
-        if not viol.any():
+        live = np.where(np.any(bS != 0, axis=1))[0]
+        G = np.repeat(c[:, None], L - done, axis=1)
+        if live.size:
+            G[:, live] -= Xs.T @ (XS @ bS[live].T) / n
+        viol = (np.abs(G) > grid[done:][None, :] * (1 + 1e-9) + 1e-12) & (usable & ~inS)[:, None]
+        if _DEBUG:
+            print("round |S|", len(S), "from step", done, "first violation", np.where(viol.any(axis=0))[0][:1])
+        bad = np.where(viol.any(axis=0))[0]
+        upto = bad[0] if bad.size else L - done
+        for i in range(upto):
+            full = np.zeros(p)
+            full[S] = bS[i]
+            betas[order[done + i]] = full
+            conv[order[done + i]] = cv[i]
+        if upto > 0:
+            start = (grid[done + upto - 1], betas[order[done + upto - 1]])
+        done += upto
+        if done == L:
             return betas, conv
-        S = np.union1d(S, np.where(viol.any(axis=1))[0])
-    return betas, np.zeros(L, dtype=bool)
+        # add the worst violators at the first failing penalty, at most about the row count
+        # (violations at later penalties are likely entrants too, so they join now)
+        excess = np.max(np.where(viol[:, upto:], np.abs(G[:, upto:]) / grid[done:][None, :], 0.0), axis=1)
+        worst = np.argsort(-excess)[: max(2 * n, 100)]
+        S = np.union1d(S, worst[excess[worst] > 0])
+    conv[order[done:]] = False
+    return betas, conv
 
 
 def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes: list[str], impute: bool = False, rows: DataFrame | None = None, means: DataFrame | None = None) -> FitResult:

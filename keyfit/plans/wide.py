@@ -29,22 +29,39 @@ from .design import Design
 from .fitting import FIT_SCHEMA, FitResult, PathSpec, _persist, impute_means
 
 MAX_GROUP_BYTES = 6 * 1024**3
-_DEBUG = False
 
 
-def lasso_path_dense(Xs: np.ndarray, yc: np.ndarray, usable: np.ndarray, lambdas: np.ndarray, first: int | None = None, rounds: int = 40):
-    """Exact lasso path on standardized columns ``Xs`` (n x p) and centered ``yc``.
+def column_stats(X: np.ndarray, X2: np.ndarray, w: np.ndarray):
+    """Means, population sds and usable flags of X's columns over the rows where w = 1."""
+    n = float(w.sum())
+    mu = (w @ X) / n
+    var = np.maximum((w @ X2) / n - mu * mu, 0.0)
+    usable = var > (1e-12 * np.maximum(np.abs(mu), 1.0)) ** 2
+    return mu, np.where(usable, np.sqrt(var), 1.0), usable
 
-    Returns (betas (L x p), converged flags).  Works on a growing candidate set so
-    only the candidates' Gram is ever formed.  Penalties are handled in decreasing
-    order; once the solution at a penalty is verified over all predictors, later
-    rounds resume the path from it instead of starting again.
+
+def lasso_path_dense(X, w, y, lambdas, mu, sd, usable, first: int | None = None, rounds: int = 40):
+    """Exact lasso path over the rows where ``w`` is 1, on standardized columns of ``X``.
+
+    ``X`` holds raw values for all rows of the task (rows outside ``w`` are ignored);
+    ``mu``, ``sd`` and ``usable`` come from ``column_stats`` on the same rows.
+    Returns (betas on the standardized scale (L x p), converged flags).
+
+    Only the candidates' standardized columns and Gram are ever formed: gradients
+    over all predictors are one product with the raw matrix, because the residuals
+    and the centered candidate columns sum to zero over the rows.  Penalties are
+    handled in decreasing order; once the solution at a penalty is verified over
+    all predictors, later rounds resume the path from it.
     """
-    n, p = Xs.shape
+    m, p = X.shape
+    rows = np.where(w > 0)[0]
+    n = len(rows)
     L = len(lambdas)
     order = np.argsort(-lambdas, kind="stable")
     grid = lambdas[order]
-    c = Xs.T @ yc / n
+    yc = np.zeros(m)
+    yc[rows] = y[rows] - y[rows].mean()
+    c = np.where(usable, (X.T @ yc) / (n * sd), 0.0)
     score = np.where(usable, np.abs(c), -1.0)
     k0 = min(int(usable.sum()), first if first is not None else max(2 * n + 50, 200))
     S = np.sort(np.argsort(-score)[:k0])
@@ -55,7 +72,7 @@ def lasso_path_dense(Xs: np.ndarray, yc: np.ndarray, usable: np.ndarray, lambdas
     for _ in range(rounds):
         if done == L:
             break
-        XS = Xs[:, S]
+        XS = (X[np.ix_(rows, S)] - mu[S]) / sd[S]
         R = XS.T @ XS / n
         st = None if start is None else (start[0], start[1][S])
         bS, cv = solvers.lasso_path(R, c[S], usable[S], grid[done:], start=st)
@@ -64,10 +81,10 @@ def lasso_path_dense(Xs: np.ndarray, yc: np.ndarray, usable: np.ndarray, lambdas
         live = np.where(np.any(bS != 0, axis=1))[0]
         G = np.repeat(c[:, None], L - done, axis=1)
         if live.size:
-            G[:, live] -= Xs.T @ (XS @ bS[live].T) / n
+            V = np.zeros((m, live.size))
+            V[rows] = XS @ bS[live].T
+            G[:, live] -= (X.T @ V) / (n * sd[:, None])
         viol = (np.abs(G) > grid[done:][None, :] * (1 + 1e-9) + 1e-12) & (usable & ~inS)[:, None]
-        if _DEBUG:
-            print("round |S|", len(S), "from step", done, "first violation", np.where(viol.any(axis=0))[0][:1])
         bad = np.where(viol.any(axis=0))[0]
         upto = bad[0] if bad.size else L - done
         for i in range(upto):
@@ -80,8 +97,8 @@ def lasso_path_dense(Xs: np.ndarray, yc: np.ndarray, usable: np.ndarray, lambdas
         done += upto
         if done == L:
             return betas, conv
-        # add the worst violators at the first failing penalty, at most about the row count
-        # (violations at later penalties are likely entrants too, so they join now)
+        # add the worst violators (violations at later penalties are likely entrants
+        # too, so they join now), at most about the row count per round
         excess = np.max(np.where(viol[:, upto:], np.abs(G[:, upto:]) / grid[done:][None, :], 0.0), axis=1)
         worst = np.argsort(-excess)[: max(2 * n, 100)]
         S = np.union1d(S, worst[excess[worst] > 0])
@@ -89,6 +106,14 @@ def lasso_path_dense(Xs: np.ndarray, yc: np.ndarray, usable: np.ndarray, lambdas
     return betas, conv
 
 
+def _sparse_predict(X, rows, B, intercepts):
+    """X[rows] @ B' + intercepts, touching only columns that are non-zero somewhere."""
+    U = np.where(np.any(B != 0, axis=0))[0]
+    if U.size == 0:
+        return np.repeat(intercepts[None, :], len(rows), axis=0)
+    return X[np.ix_(rows, U)] @ B[:, U].T + intercepts[None, :]
+
+
 def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes: list[str], impute: bool = False, rows: DataFrame | None = None, means: DataFrame | None = None) -> FitResult:
     if spec.method != "lasso":
         raise ValueError("the wide route fits the lasso only")
@@ -118,50 +143,52 @@ def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
         X = np.stack([np.asarray(v, dtype=float) for v in pdf["features"]]) if len(pdf) else np.zeros((0, p))
         Y = np.array([[np.nan if v is None else v for v in s] for s in pdf["scores"]], dtype=float).reshape(len(pdf), q)
         fold = pdf["fold"].to_numpy()
+        X2 = None if impute else X * X
         out = []
         for k in wanted:
             has_y = ~np.isnan(Y[:, k])
-            Xk = X
+            Xk, X2k = X, X2
             if impute:
                 mk = means_bc.value.get(k, np.full(p, np.nan))
                 Xk = np.where(np.isnan(X), mk[None, :], X)
                 has_y = has_y & ~np.isnan(Xk).any(axis=1)
+                Xk = np.where(np.isnan(Xk), 0.0, Xk)
+                X2k = Xk * Xk
             train = has_y if grp == -1 else has_y & (fold != grp)
             test = np.zeros_like(has_y) if grp == -1 else has_y & (fold == grp)
             n = int(train.sum())
             if n == 0 or (grp >= 0 and test.sum() == 0):
                 continue
-            # the automatic grid comes from all of the outcome's rows, in every group
-            Xa, ya = Xk[has_y], Y[has_y, k]
-            mu_a, sd_a = Xa.mean(axis=0), Xa.std(axis=0)
-            use_a = sd_a > 1e-12 * np.maximum(np.abs(mu_a), 1.0)
+            yk = np.where(has_y, Y[:, k], 0.0)
             if spec.lambdas is not None:
                 grid = np.asarray(spec.lambdas, dtype=float)
             elif spec.grid == "fixed":
                 grid = solvers.fixed_grid(spec.steps)
             else:
-                ca = np.where(use_a, ((Xa - mu_a).T @ (ya - ya.mean())) / len(ya) / np.where(use_a, sd_a, 1.0), 0.0)
-                ratio = 1e-4 if len(ya) > p else 1e-2
+                # the automatic grid comes from all of the outcome's rows, in every group
+                wa = has_y.astype(float)
+                mu_a, sd_a, use_a = column_stats(Xk, X2k, wa)
+                ya = np.where(has_y, yk - yk[has_y].mean(), 0.0)
+                ca = np.where(use_a, (Xk.T @ ya) / (has_y.sum() * sd_a), 0.0)
+                ratio = 1e-4 if has_y.sum() > p else 1e-2
                 grid = solvers.log_grid(solvers.lasso_lambda_max(ca, use_a, spec.alpha), ratio, spec.steps)
-            Xt, yt = Xk[train], Y[train, k]
-            mu, sd = Xt.mean(axis=0), Xt.std(axis=0)
-            usable = sd > 1e-12 * np.maximum(np.abs(mu), 1.0)
-            sd_safe = np.where(usable, sd, 1.0)
-            Xs = np.where(usable[None, :], (Xt - mu) / sd_safe, 0.0)
-            ym = yt.mean()
-            betas, conv = lasso_path_dense(Xs, yt - ym, usable, grid)
-            B = betas / sd_safe
+            wt = train.astype(float)
+            mu, sd, usable = column_stats(Xk, X2k, wt)
+            betas, conv = lasso_path_dense(Xk, wt, yk, grid, mu, sd, usable)
+            B = np.where(usable[None, :], betas / sd[None, :], 0.0)
+            ym = yk[train].mean()
             intercepts = ym - B @ mu
             if grp == -1:
-                fitted = Xt @ B.T + intercepts[None, :]
-                sse = ((yt[:, None] - fitted) ** 2).sum(axis=0)
+                rows = np.where(train)[0]
+                fitted = _sparse_predict(Xk, rows, B, intercepts)
+                sse = ((yk[rows][:, None] - fitted) ** 2).sum(axis=0)
                 for s in range(len(grid)):
                     nz = np.nonzero(B[s])[0]
                     out.append((names[k], -1, s + 1, float(grid[s]), None, None, float(intercepts[s]), nz.astype(np.int32).tolist(), B[s, nz].tolist(), float(sse[s] / n), n, bool(conv[s])))
             else:
-                Xv, yv = Xk[test], Y[test, k]
-                pred = Xv @ B.T + intercepts[None, :]
-                sse = ((yv[:, None] - pred) ** 2).sum(axis=0)
+                rows = np.where(test)[0]
+                pred = _sparse_predict(Xk, rows, B, intercepts)
+                sse = ((yk[rows][:, None] - pred) ** 2).sum(axis=0)
                 for s in range(len(grid)):
                     out.append((names[k], grp, s + 1, float(grid[s]), float(sse[s]), int(test.sum()), None, None, None, None, None, bool(conv[s])))
         return pd.DataFrame(out, columns=FIT_SCHEMA.fieldNames())

@@ -95,3 +95,21 @@ def cv_curve(ids, X, y, lambdas, k=10):
     cvm = (sizes[:, None] * mses).sum(0) / sizes.sum()
     cvsd = np.sqrt((sizes[:, None] * (mses - cvm) ** 2).sum(0) / sizes.sum() / (len(sizes) - 1))
     return cvm, cvsd
+
+
+def group_lasso_pg(X, Y, lam, iters=30000):
+    """Multi-response lasso by plain proximal gradient: (intercepts, B on the original scale)."""
+    n, p = X.shape
+    mu, sd = X.mean(axis=0), X.std(axis=0)
+    use = sd > 1e-12
+    Z = np.where(use, (X - mu) / np.where(use, sd, 1.0), 0.0)
+    Yc = Y - Y.mean(axis=0)
+    R, C = Z.T @ Z / n, Z.T @ Yc / n
+    step = 1.0 / np.linalg.eigvalsh(R).max()
+    B = np.zeros((p, Y.shape[1]))
+    for _ in range(iters):
+        V = B - step * (R @ B - C)
+        norms = np.linalg.norm(V, axis=1)
+        B = V * np.maximum(0.0, 1.0 - step * lam / np.maximum(norms, 1e-300))[:, None]
+    slopes = np.where(use[:, None], B / np.where(use, sd, 1.0)[:, None], 0.0)
+    return Y.mean(axis=0) - mu @ slopes, slopes

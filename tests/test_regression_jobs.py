@@ -122,20 +122,21 @@ def test_results_do_not_depend_on_partitioning(spark, medium_root):
     assert np.allclose([x[1] for x in ra], [x[1] for x in rb], rtol=1e-9)
 
 
-def test_multi_response_starts_at_the_null_model(spark, small_root, design):
+def test_multi_response_cv_matches_bruteforce(spark, small_root):
     curve = {r["step"]: r for r in MR.multi_response_cv(spark, small_root).collect()}
-    assert curve[1]["n_active"] == 0
     ids, X, Y, train, _ = BF.base_design(small_root)
     keep = train & ~np.isnan(X).any(1) & ~np.isnan(Y).any(1)
-    ids, Y = ids[keep], Y[keep]
+    ids, X, Y = ids[keep], X[keep], Y[keep]
     folds = ids % 10
-    sse, n = 0.0, 0
-    for f in np.unique(folds):
-        t = folds == f
-        m = Y[~t].mean(0)
-        sse += ((Y[t] - m) ** 2).sum()
-        n += t.sum()
-    assert curve[1]["cvm"] == pytest.approx(sse / n, rel=1e-8)
+    for step in (20, 60):
+        lam = curve[step]["lambda"]
+        sse, n = 0.0, 0
+        for f in np.unique(folds):
+            t = folds == f
+            b0, B = BF.group_lasso_pg(X[~t], Y[~t], lam)
+            sse += ((Y[t] - b0 - X[t] @ B) ** 2).sum()
+            n += t.sum()
+        assert curve[step]["cvm"] == pytest.approx(sse / n, rel=1e-5)
 
 
 def test_empty_training_rows_give_empty_results(spark, odd_root):

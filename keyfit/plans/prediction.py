@@ -45,9 +45,40 @@ def _study(spark: SparkSession, root: str, validate: bool = False) -> Study:
     return st
 
 
+# Fits already written in this session, keyed by their inputs: several reports read the
+# same fit (curves, selections, coefficients), so it is computed once per session.
+_FITS: dict[tuple, FitResult] = {}
+
+
+def _inputs_signature(st: Study, feature_set: str) -> tuple:
+    """Size and modification time of every input file the feature set reads."""
+    names = ["demo", "pred", "outcome"] + (["pred2"] if feature_set in ("extended", "cumulative") else []) + (
+        ["pred3"] if feature_set in ("wide", "cumulative") else []
+    )
+    jvm = st.spark.sparkContext._jvm
+    conf = st.spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for n in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{st.root.rstrip('/')}/{n}.parquet")
+        summary = path.getFileSystem(conf).getContentSummary(path)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        sig.append((n, summary.getLength(), status.getModificationTime()))
+    return tuple(sig)
+
+
 def _fit(st: Study, feature_set: str, spec: PathSpec, outcomes=None, **kw) -> tuple[Design, FitResult]:
     d = st.design(feature_set)
-    return d, fit(d, spec, list(outcomes or st.outcomes), st.outcomes, **kw)
+    wanted = tuple(outcomes or st.outcomes)
+    cacheable = set(kw) <= {"impute"}
+    key = None
+    if cacheable:
+        key = (st.spark.sparkContext.applicationId, st.root, feature_set, spec, wanted, tuple(sorted(kw.items())), _inputs_signature(st, feature_set))
+        if key in _FITS:
+            return d, _FITS[key]
+    res = fit(d, spec, list(wanted), st.outcomes, **kw)
+    if cacheable:
+        _FITS[key] = res
+    return d, res
 
 
 def _predictions(d: Design, res: FitResult, outcomes: list[str], step_col: str = "step_min") -> DataFrame:

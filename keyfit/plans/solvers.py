@@ -400,30 +400,57 @@ def _group_cd(R, B, G, lam, W, sweeps, tol):
     return False
 
 
-def _group_refine(R, C, B, lam, A, iters=300, tol=1e-14):
+def _group_refine(R, C, B, lam, A, iters=300, tol=1e-14, memory=6):
     """Solve the block KKT system on support A by reweighted linear solves.
 
     With the block norms fixed the conditions are linear,
     (R_AA + lam diag(1 / |B_j|)) B_A = C_A, so iterating on the norms converges to
-    the exact solution on that support.
+    the exact solution on that support.  The iteration is a linearly convergent
+    fixed point, accelerated with Anderson mixing of the last few iterates.
     """
     RA = R[np.ix_(A, A)]
     CA = C[A]
-    BA = B[A].copy()
-    for _ in range(iters):
+    x = B[A].ravel().copy()
+    shape = CA.shape
+
+    def step(v):
+        BA = v.reshape(shape)
         nu = np.linalg.norm(BA, axis=1)
-        if np.any(nu <= 0):
+        if np.any(nu <= 0) or not np.all(np.isfinite(nu)):
             return None
-        M = RA + np.diag(lam / nu)
         try:
-            new = np.linalg.solve(M, CA)
+            return np.linalg.solve(RA + np.diag(lam / nu), CA).ravel()
         except np.linalg.LinAlgError:
             return None
-        change = np.max(np.abs(new - BA))
-        BA = new
-        if change <= tol * (1.0 + np.max(np.abs(BA))):
-            break
-    return BA
+
+    xs, gs = [], []
+    for _ in range(iters):
+        gx = step(x)
+        if gx is None:
+            return None
+        f = gx - x
+        if np.max(np.abs(f)) <= tol * (1.0 + np.max(np.abs(gx))):
+            return gx.reshape(shape)
+        xs.append(x)
+        gs.append(gx)
+        if len(xs) > memory:
+            xs.pop(0)
+            gs.pop(0)
+        if len(xs) >= 2:
+            F = np.stack([g - v for g, v in zip(gs, xs)], axis=1)
+            dF = np.diff(F, axis=1)
+            try:
+                gamma = np.linalg.lstsq(dF, f, rcond=None)[0]
+            except np.linalg.LinAlgError:
+                gamma = np.zeros(dF.shape[1])
+            G = np.stack(gs, axis=1)
+            cand = gx - np.diff(G, axis=1) @ gamma
+            # keep the mixed point only when it is a valid support point
+            if np.all(np.linalg.norm(cand.reshape(shape), axis=1) > 0):
+                x = cand
+                continue
+        x = gx
+    return x.reshape(shape)
 
 
 def group_kkt_violation(R, C, B, lam, usable):

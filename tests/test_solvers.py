@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from keyfit.plans import solvers
-from keyfit.plans.wide import lasso_path_dense
+from keyfit.plans.wide import column_stats, lasso_path_dense
 
 
 def _problem(n, p, seed=0, collinear=False):
@@ -71,9 +71,12 @@ def test_dense_route_matches_gram_route():
     R, c, sd, usable, _ = solvers.standardize(mom)
     lams = solvers.log_grid(solvers.lasso_lambda_max(c, usable), 1e-2)
     B, _ = solvers.lasso_path(R, c, usable, lams)
-    Xs = (X - X.mean(0)) / X.std(0)
-    B2, conv = lasso_path_dense(Xs, y - y.mean(), usable, lams, first=20)
+    w = np.ones(len(y))
+    mu, sd, use = column_stats(X, X * X, w)
+    assert np.array_equal(use, usable)
+    B2, conv = lasso_path_dense(X, w, y, lams, mu, sd, use, first=20)
     assert conv.all()
+    Xs = (X - X.mean(0)) / X.std(0)
     fit1, fit2 = Xs @ B.T, Xs @ B2.T
     assert np.allclose(fit1, fit2, atol=1e-7)
 

@@ -138,3 +138,17 @@ def level_counts(cohorts: DataFrame, demo: DataFrame, levels: DataFrame, columns
             F.coalesce("n_scoring", F.lit(0)).cast("long").alias("n_scoring"),
         )
     )
+
+
+def require_valid_keys(tables: dict[str, DataFrame], on: str = "id") -> None:
+    """Raise when any table has a null or repeated key; one aggregation for all tables.
+
+    The failure condition is that of ``validate_keys``; this check skips the rest
+    of the report, for jobs that only need the guarantee.
+    """
+    parts = [df.select(F.lit(name).alias("table"), F.col(on).alias("key")) for name, df in tables.items()]
+    per_key = reduce(DataFrame.unionByName, parts).groupBy("table", "key").agg(F.count(F.lit(1)).alias("n"))
+    bad = per_key.filter(F.col("key").isNull() | (F.col("n") > 1)).limit(5).collect()
+    if bad:
+        detail = "; ".join(f"{r['table']}: key {r['key']!r} on {r['n']} rows" for r in bad)
+        raise ValueError(f"key validation failed: {detail}")

@@ -36,7 +36,7 @@ from ..operators.cohorts import N_FOLDS
 from ..session import checkpoint_root
 from . import solvers
 from .design import Design
-from .moments import KeyedMoments, assemble, held_out_sse, keyed_moments, sample_shift, unpack
+from .moments import KeyedMoments, held_out_sse, keyed_moments, sample_shift, score_moments, unpack
 
 TALL_MAX_PREDICTORS = 2048
 # Coefficients of all outcomes are broadcast to the scoring rows only below this size.
@@ -300,18 +300,9 @@ def tall_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
         stacked = one.withColumn("kind", F.lit(1))
     else:
         train = base_rows.filter(F.col("n_null") == 0)
-        complete = train.filter(F.forall("scores", lambda y: y.isNotNull()))
-        incomplete = (
-            train.filter(F.exists("scores", lambda y: y.isNull()))
-            .select("fold", "features", F.posexplode("scores").alias("k", "y"))
-            .filter(F.col("y").isNotNull() & F.array_contains(keep, F.col("k")))
-            .select("k", "fold", "features", F.array(F.col("y") - F.element_at(sy_lit, F.col("k") + 1)).alias("y1"))
-        )
-        allm = keyed_moments(complete, ["fold"], "features", "scores", p, q, shift)
-        one = keyed_moments(incomplete, ["k", "fold"], "features", "y1", p, 1, np.concatenate([sx, [0.0]]))
-        stacked = allm.select(F.explode(keep).alias("k"), "fold", "chunk", "vals", F.lit(0).alias("kind")).unionByName(
-            one.withColumn("kind", F.lit(1))
-        )
+        blocks = score_moments(train, p, q, shift, wanted)
+        shared = blocks.filter(F.col("kind") == 0).select(F.explode(keep).alias("k"), "fold", "chunk", "vals", "kind")
+        stacked = shared.unionByName(blocks.filter(F.col("kind") == 1).select("k", "fold", "chunk", "vals", "kind"))
 
     names = list(all_outcomes)
 

@@ -99,7 +99,7 @@ def load_database(spark: SparkSession, root: str) -> DataFrame:
     """
     names = database_tables(spark, root)
     tables = {n: read_table(spark, root, n) for n in names}
-    Q.validate_keys(spark, tables, required=tuple(names))
+    Q.require_valid_keys(tables)
     parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(n).alias("table"), "n_rows", F.lit(len(df.columns)).alias("n_columns")) for n, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 
@@ -537,7 +537,7 @@ SELECT row_number() OVER (ORDER BY id) AS row_number, id FROM cohorts WHERE coho
 def write_cohort_ids(spark: SparkSession, root: str) -> DataFrame:
     """Validate keys, then write idall.csv (training ids) and idmissing.csv (scoring ids)."""
     st = Study(spark, root)
-    Q.validate_keys(spark, {"demo": st.demo, "outcome": st.outcome, "pred": st.pred}, required=DATABASE_TABLES)
+    Q.require_valid_keys({"demo": st.demo, "outcome": st.outcome, "pred": st.pred})
     cohorts = C.split_cohorts(st.demo, st.pred, st.outcome)
     out = {}
     for cohort, fname, label in ((C.TRAINING, "idall.csv", "idall"), (C.SCORING, "idmissing.csv", "idmissing")):

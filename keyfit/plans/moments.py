@@ -129,7 +129,7 @@ def keyed_moments(
             arrays.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(vals))))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    partials = df.select(*keys, x_col, y_col).mapInArrow(fold, out_schema)
+    partials = spread(df.select(*keys, x_col, y_col)).mapInArrow(fold, out_schema)
     # Element-wise sum of the task partials, on the JVM: each (key, chunk) group holds
     # one array per task.
     parts = F.collect_list("vals")
@@ -137,6 +137,106 @@ def keyed_moments(
     return partials.groupBy(*keys, "chunk").agg(total.alias("vals"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a pass at least one partition per core.
+
+    Small inputs arrive as a single file, hence a single partition; a pass of BLAS
+    work then runs in one task.  Inputs that already have enough partitions (any
+    large table) are left as they are, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def _packed_batch(entries, L, arrow_schema):
+    """One Arrow batch of (k, fold, kind, chunk, vals) rows from accumulated moments."""
+    ks, folds, kinds, chunks, vals = [], [], [], [], []
+    for (k, fold, kind, d), (n, sz, szz) in entries.items():
+        iu = np.triu_indices(d)
+        packed = np.concatenate([[n], sz, szz[iu]])
+        for ci, start in enumerate(range(0, len(packed), CHUNK)):
+            ks.append(k)
+            folds.append(fold)
+            kinds.append(kind)
+            chunks.append(ci)
+            vals.append(packed[start : start + CHUNK])
+    offsets = np.concatenate([[0], np.cumsum([len(v) for v in vals])]).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(ks, pa.int32()),
+            pa.array(folds, pa.int32()),
+            pa.array(kinds, pa.int32()),
+            pa.array(chunks, pa.int32()),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(vals))),
+        ],
+        schema=arrow_schema,
+    )
+
+
+SCORE_MOMENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("k", T.IntegerType()),
+        T.StructField("fold", T.IntegerType()),
+        T.StructField("kind", T.IntegerType()),
+        T.StructField("chunk", T.IntegerType()),
+        T.StructField("vals", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+
+def score_moments(rows: DataFrame, p: int, q: int, shift: np.ndarray, wanted: list[int]) -> DataFrame:
+    """Per-fold moments for many scores in one pass over rows of complete predictors.
+
+    Rows with every score present share one moment block per fold, of
+    z = [x, y_1..y_q] (``kind`` 0, ``k`` = -1).  Rows missing some score add, for
+    each wanted score k they do have, to a block of z = [x, y_k] (``kind`` 1).  The
+    moments of score k on a fold are then the [x, y_k] part of the shared block plus
+    its own block, so the rows are read once whatever the number of scores.
+    Returns (k, fold, kind, chunk, vals) summed over tasks.
+    """
+    shift = np.asarray(shift, dtype=float)
+    arrow_schema = pa.schema([pa.field(f.name, pa.int32()) for f in SCORE_MOMENTS_SCHEMA.fields[:4]] + [pa.field("vals", pa.list_(pa.float64()))])
+
+    def fold_batches(batches):
+        acc: dict[tuple, list] = {}
+
+        def add(key, Z):
+            slot = acc.get(key)
+            if slot is None:
+                d = Z.shape[1]
+                slot = [0.0, np.zeros(d), np.zeros((d, d))]
+                acc[key] = slot
+            slot[0] += Z.shape[0]
+            slot[1] += Z.sum(axis=0)
+            slot[2] += Z.T @ Z
+
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            X = _list_matrix(b.column("features"), p) - shift[:p]
+            Y = _list_matrix(b.column("scores"), q) - shift[p:]
+            folds = b.column("fold").to_numpy(zero_copy_only=False)
+            complete = ~np.isnan(Y).any(axis=1)
+            for f in np.unique(folds):
+                in_f = folds == f
+                sel = in_f & complete
+                if sel.any():
+                    add((-1, int(f), 0, p + q), np.hstack([X[sel], Y[sel]]))
+                part = in_f & ~complete
+                if part.any():
+                    for k in wanted:
+                        rk = part & ~np.isnan(Y[:, k])
+                        if rk.any():
+                            add((k, int(f), 1, p + 1), np.hstack([X[rk], Y[rk, k : k + 1]]))
+        if acc:
+            yield _packed_batch(acc, None, arrow_schema)
+
+    partials = spread(rows.select("fold", "scores", "features")).mapInArrow(fold_batches, SCORE_MOMENTS_SCHEMA)
+    parts = F.collect_list("vals")
+    total = F.aggregate(F.slice(parts, 2, F.size(parts)), F.element_at(parts, 1), lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
+    return partials.groupBy("k", "fold", "kind", "chunk").agg(total.alias("vals"))
+
+
 @dataclass
 class KeyedMoments:
     """Moments of one key, reassembled on an executor from its chunks."""

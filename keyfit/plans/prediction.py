@@ -41,7 +41,7 @@ def report(spark: SparkSession, name: str, lines: list[str]) -> None:
 def _study(spark: SparkSession, root: str, validate: bool = False) -> Study:
     st = Study(spark, root)
     if validate:
-        Q.validate_keys(spark, {"demo": st.demo, "outcome": st.outcome, "pred": st.pred}, required=DATABASE_TABLES)
+        Q.require_valid_keys({"demo": st.demo, "outcome": st.outcome, "pred": st.pred})
     return st
 
 

@@ -133,19 +133,25 @@ def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
         # Imputation values are model parameters, bounded by outcomes x predictors.
         table = {int(r["k"]): np.array([np.nan if v is None else v for v in r["means"]], dtype=float) for r in means.collect()}
         means_bc = base_rows.sparkSession.sparkContext.broadcast(table)
-    groups = F.array(*[F.lit(g) for g in range(-1, spec.n_folds if spec.cv else 0)])
-    replicated = base_rows.withColumn("grp", F.explode(groups))
+    fold_groups = list(range(-1, spec.n_folds if spec.cv else 0))
+    # Outcomes are split into batches so that there are about two groups per core;
+    # every (fold group, batch) task receives the rows once.
+    cores = base_rows.sparkSession.sparkContext.defaultParallelism
+    n_batches = max(1, min(len(wanted), -(-2 * cores // len(fold_groups))))
+    batches = [wanted[b::n_batches] for b in range(n_batches)]
+    pairs = F.array(*[F.struct(F.lit(g).alias("grp"), F.lit(b).alias("batch")) for g in fold_groups for b in range(n_batches)])
+    replicated = base_rows.withColumn("_g", F.explode(pairs)).select("*", "_g.grp", "_g.batch").drop("_g")
     names = list(all_outcomes)
-    folds_used = spec.n_folds
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         grp = int(pdf["grp"].iloc[0])
+        batch = batches[int(pdf["batch"].iloc[0])]
         X = np.stack([np.asarray(v, dtype=float) for v in pdf["features"]]) if len(pdf) else np.zeros((0, p))
         Y = np.array([[np.nan if v is None else v for v in s] for s in pdf["scores"]], dtype=float).reshape(len(pdf), q)
         fold = pdf["fold"].to_numpy()
         X2 = None if impute else X * X
         out = []
-        for k in wanted:
+        for k in batch:
             has_y = ~np.isnan(Y[:, k])
             Xk, X2k = X, X2
             if impute:
@@ -193,6 +199,6 @@ def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
                     out.append((names[k], grp, s + 1, float(grid[s]), float(sse[s]), int(test.sum()), None, None, None, None, None, bool(conv[s])))
         return pd.DataFrame(out, columns=FIT_SCHEMA.fieldNames())
 
-    n_groups = folds_used + 1 if spec.cv else 1
-    solved = replicated.repartition(n_groups, "grp").groupBy("grp").applyInPandas(solve, FIT_SCHEMA)
+    n_groups = len(fold_groups) * n_batches
+    solved = replicated.repartition(n_groups, "grp", "batch").groupBy("grp", "batch").applyInPandas(solve, FIT_SCHEMA)
     return FitResult(_persist(solved), design.terms, list(outcomes))

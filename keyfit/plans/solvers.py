@@ -274,14 +274,17 @@ def lasso_path(R, c, usable, lambdas, tol: float = 1e-9, start=None):
     last_dropped = -1
     scale = max(lam, 1e-300)
     guard = 0
+    stale = True  # the direction changes only when the active set does
     while gi < L:
         guard += 1
         if guard > 50 * (p + 10) + 10 * L:
             break
-        A = act.idx
-        sA = np.array(act.sign)
-        u = act.inv @ sA if A else np.zeros(0)
-        a = act.block @ u if A else np.zeros(p)
+        if stale:
+            A = list(act.idx)
+            sA = np.array(act.sign)
+            u = act.inv @ sA if A else np.zeros(0)
+            a = act.block @ u if A else np.zeros(p)
+            stale = False
         d_grid = lam - grid[gi]
         # entering predictors
         cand = usable & ~in_act & ~blocked
@@ -321,8 +324,8 @@ def lasso_path(R, c, usable, lambdas, tol: float = 1e-9, start=None):
                 if np.all(np.sign(bA) == sA) or np.all(np.abs(bA[np.sign(bA) != sA]) < 1e-12):
                     beta[:] = 0.0
                     beta[A] = bA
-            nz = np.nonzero(beta)[0]
-            g = c - R[:, nz] @ beta[nz] if nz.size else c.copy()
+            # beta is zero off the active set, whose columns of R are kept in one block
+            g = c - act.block @ beta[act.idx] if act.idx else c.copy()
             ok = _kkt_from_gradient(g, beta, lam, usable) <= tol * max(1.0, lam)
             if not ok:
                 ok = _cd_polish(R, c, beta, lam, usable, tol * max(1.0, lam))
@@ -333,10 +336,12 @@ def lasso_path(R, c, usable, lambdas, tol: float = 1e-9, start=None):
                     if act.try_add(int(j), float(np.sign(beta[j]))):
                         in_act[j] = True
                 g = c - R @ beta
+                stale = True
             out[order[gi]] = beta
             conv[order[gi]] = ok
             gi += 1
             continue
+        stale = True
         if delta == d_cross:
             j = A[pos_cross]
             beta[j] = 0.0

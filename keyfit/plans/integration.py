@@ -19,7 +19,6 @@ from ..functions.stats import column_summary, outcome_summary, term_values
 from ..operators import cohorts as C
 from ..operators import joins as J
 from ..operators import quality as Q
-from ..session import checkpoint_root
 from ..sources import labfiles as LF
 from ..sources import sinks
 from ..sources.tables import (
@@ -27,8 +26,6 @@ from ..sources.tables import (
     ASSAYS,
     CATEGORICAL,
     DATABASE_TABLES,
-    LAB_TABLES,
-    MARKER_OFFSET,
     MEASURES,
     N_MARKERS,
     OUTCOMES,

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from ..operators import cohorts as C
 from ..operators import quality as Q
 from ..sources import sinks
-from ..sources.tables import DATABASE_TABLES, OUTCOMES
+from ..sources.tables import OUTCOMES
 from .design import FEATURE_SETS, Design, Study
-from .fitting import FitResult, PathSpec, fill_with, fit, impute_means, predict_wide, select_lambda, sparse_dot
+from .fitting import FitResult, PathSpec, fill_with, fit, impute_means, predict_wide, sparse_dot
 
 log = logging.getLogger(__name__)
 

@@ -13,18 +13,17 @@ Objectives (``beta`` on the standardized scale, ``b = beta / sd``):
 * multi-response lasso:  sum over responses, penalty lam * sum_j |B_j|_2
 * least squares with pivoting in column order for dependent columns.
 
-The lasso uses an active-set method: for each penalty it first solves the KKT
-system on the support and signs carried over from the previous penalty; when the
-signs or the KKT conditions fail it falls back to coordinate descent restricted to
-a working set, then tries the exact solve again.  The result is verified against
-the KKT conditions over all predictors before it is accepted.
+The lasso follows its exact piecewise-linear solution path (homotopy) from the
+largest useful penalty down, with the inverse of the active block updated one
+predictor at a time; at each requested penalty the solution is recomputed from
+the active set and verified against the KKT conditions over all predictors, with
+coordinate descent as the repair when a check fails.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-KKT_TOL = 1e-10
 
 
 def soft(z, lam):

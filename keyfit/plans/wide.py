@@ -23,7 +23,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.cohorts import N_FOLDS
 from . import solvers
 from .design import Design
 from .fitting import FIT_SCHEMA, FitResult, PathSpec, _persist, impute_means

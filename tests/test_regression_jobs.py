@@ -143,3 +143,31 @@ def test_empty_training_rows_give_empty_results(spark, odd_root):
     # every subject in the odd set has some null value, so no row is complete
     assert P.lasso_cv(spark, odd_root).count() == 0
     assert P.predict_outcomes_base(spark, odd_root).columns[:2] == ["id", "o1"]
+
+
+def test_wide_route_agrees_with_tall_route(spark, small_root):
+    from keyfit.plans.fitting import tall_fit
+    from keyfit.plans.wide import wide_fit
+
+    st = Study(spark, small_root)
+    d = st.design("base")
+    tall = {(r["outcome"], r["step"]): r["cvm"] for r in tall_fit(d, PathSpec(), ["o1", "o5"], st.outcomes).curve().collect()}
+    wide = {(r["outcome"], r["step"]): r["cvm"] for r in wide_fit(d, PathSpec(), ["o1", "o5"], st.outcomes).curve().collect()}
+    assert tall.keys() == wide.keys()
+    for key, v in tall.items():
+        assert wide[key] == pytest.approx(v, rel=1e-6, abs=1e-8)
+
+
+def test_wide_route_imputation_agrees_with_tall_route(spark, small_root):
+    from keyfit.plans.fitting import tall_fit
+    from keyfit.plans.wide import wide_fit
+
+    st = Study(spark, small_root)
+    d = st.design("base")
+    spec = PathSpec(grid="auto")
+    a = {(r["outcome"], r["step"]): (r["lambda"], r["train_mse"]) for r in tall_fit(d, spec, ["o2"], st.outcomes, impute=True).path().collect()}
+    b = {(r["outcome"], r["step"]): (r["lambda"], r["train_mse"]) for r in wide_fit(d, spec, ["o2"], st.outcomes, impute=True).path().collect()}
+    assert a.keys() == b.keys()
+    for key, (lam, mse) in a.items():
+        assert b[key][0] == pytest.approx(lam, rel=1e-9)
+        assert b[key][1] == pytest.approx(mse, rel=1e-6, abs=1e-8)

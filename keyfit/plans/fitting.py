@@ -166,7 +166,16 @@ class FitResult:
         )
 
     def curve(self) -> DataFrame:
-        """(outcome, step, lambda, cvm, cvsd, n_train): fold-size weighted CV error and its spread."""
+        """(outcome, step, lambda, cvm, cvsd, n_train): fold-size weighted CV error and its spread.
+
+        Small (outcomes x steps rows) and read by several views, so it is cached;
+        its lineage is a scan of the written fit table.
+        """
+        if getattr(self, "_curve", None) is None:
+            self._curve = self._compute_curve().cache()
+        return self._curve
+
+    def _compute_curve(self) -> DataFrame:
         folds = self.raw.filter(F.col("fold") >= 0).withColumn("mse", F.col("sse") / F.col("n_test"))
         w = Window.partitionBy("outcome", "step")
         with_cvm = folds.withColumn("cvm", F.sum("sse").over(w) / F.sum("n_test").over(w))
@@ -183,7 +192,9 @@ class FitResult:
         )
 
     def selection(self) -> DataFrame:
-        return select_lambda(self.curve())
+        if getattr(self, "_selection", None) is None:
+            self._selection = select_lambda(self.curve()).cache()
+        return self._selection
 
     def coefficients_at(self, steps: DataFrame, step_col: str = "step") -> DataFrame:
         """(outcome, ..., intercept, idx, val) of the all-rows fit at each outcome's chosen step."""

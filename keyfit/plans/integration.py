@@ -200,6 +200,14 @@ SELECT 'pred3', 'conflicting_id', CAST(sum(n_rows) AS BIGINT), count(*) FROM per
 """
 
 
+def read_feature_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The assay file after quarantine: one row per clean id with v106 .. v304."""
+    return Study(spark, root).assays.clean
+
+
+READ_FEATURE_CSV_SQL = f"WITH {_CLEAN2_CTE} SELECT id, {', '.join(ASSAYS)} FROM clean2"
+
+
 def read_wide_csv(spark: SparkSession, root: str) -> DataFrame:
     """The genotype file after quarantine: one row per clean id with its 44,850 markers."""
     return Study(spark, root).markers.clean

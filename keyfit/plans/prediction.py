@@ -18,7 +18,7 @@ from ..operators import cohorts as C
 from ..operators import quality as Q
 from ..sources import sinks
 from ..sources.tables import OUTCOMES
-from .design import FEATURE_SETS, Design, Study
+from .design import FEATURE_SETS, SESSION_RESULTS, Design, Study, tables_of
 from .fitting import FitResult, PathSpec, fill_with, fit, impute_means, predict_wide, sparse_dot
 
 log = logging.getLogger(__name__)
@@ -45,39 +45,18 @@ def _study(spark: SparkSession, root: str, validate: bool = False) -> Study:
     return st
 
 
-# Fits already written in this session, keyed by their inputs: several reports read the
-# same fit (curves, selections, coefficients), so it is computed once per session.
-_FITS: dict[tuple, FitResult] = {}
-
-
-def _inputs_signature(st: Study, feature_set: str) -> tuple:
-    """Size and modification time of every input file the feature set reads."""
-    names = ["demo", "pred", "outcome"] + (["pred2"] if feature_set in ("extended", "cumulative") else []) + (
-        ["pred3"] if feature_set in ("wide", "cumulative") else []
-    )
-    jvm = st.spark.sparkContext._jvm
-    conf = st.spark.sparkContext._jsc.hadoopConfiguration()
-    sig = []
-    for n in names:
-        path = jvm.org.apache.hadoop.fs.Path(f"{st.root.rstrip('/')}/{n}.parquet")
-        summary = path.getFileSystem(conf).getContentSummary(path)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        sig.append((n, summary.getLength(), status.getModificationTime()))
-    return tuple(sig)
-
-
 def _fit(st: Study, feature_set: str, spec: PathSpec, outcomes=None, **kw) -> tuple[Design, FitResult]:
     d = st.design(feature_set)
     wanted = tuple(outcomes or st.outcomes)
     cacheable = set(kw) <= {"impute"}
     key = None
     if cacheable:
-        key = (st.spark.sparkContext.applicationId, st.root, feature_set, spec, wanted, tuple(sorted(kw.items())), _inputs_signature(st, feature_set))
-        if key in _FITS:
-            return d, _FITS[key]
+        key = ("fit", feature_set, spec, wanted, tuple(sorted(kw.items())), st.signature(tables_of(feature_set)))
+        if key in SESSION_RESULTS:
+            return d, SESSION_RESULTS[key]
     res = fit(d, spec, list(wanted), st.outcomes, **kw)
     if cacheable:
-        _FITS[key] = res
+        SESSION_RESULTS[key] = res
     return d, res
 
 
@@ -469,7 +448,10 @@ def holdout(spark: SparkSession, root: str, outcomes: list[str]) -> DataFrame:
     testing = rows.filter(F.col("split") == "testing")
     q, p = len(st.outcomes), d.p
     means = impute_means(fitting.select("id", "fold", "scores", "features", "n_null"), q, p)
-    res = fit(d, PathSpec(grid="auto", cv=False), outcomes, st.outcomes, impute=True, rows=fitting, means=means)
+    key = ("holdout", tuple(outcomes), st.signature(tables_of("extended")))
+    if key not in SESSION_RESULTS:
+        SESSION_RESULTS[key] = fit(d, PathSpec(grid="auto", cv=False), outcomes, st.outcomes, impute=True, rows=fitting, means=means)
+    res = SESSION_RESULTS[key]
     last = res.path().groupBy("outcome").agg(F.max("step").alias("step"))
     fits = res.coefficients_at(last).select("outcome", "intercept", "idx", "val")
     names = F.array(*[F.lit(o) for o in st.outcomes])

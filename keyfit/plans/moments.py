@@ -8,7 +8,7 @@ summed per (key, chunk) after one shuffle.  The result is bounded by
 keys x (p + q)^2 / 2, whatever the number of rows, and only the fitted models,
 not the moments, are ever needed by the driver.
 
-``shift`` is a per-column reference value taken from a small sample: summing
+``shift`` is a per-column pilot value taken from a small sample: summing
 shifted values keeps the cross-products well conditioned when a column's mean is
 large relative to its spread.
 """
@@ -46,7 +46,7 @@ def unpack(vec: np.ndarray, d: int):
 
 
 def sample_shift(df: DataFrame, x_col: str, y_col: str, p: int, q: int, rows: int = 256) -> np.ndarray:
-    """Per-column reference values from a few rows (means of what is present)."""
+    """Per-column pilot values from a few rows (means of what is present)."""
     got = df.select(x_col, y_col).limit(rows).collect()
     if not got:
         return np.zeros(p + q)

@@ -448,9 +448,10 @@ def holdout(spark: SparkSession, root: str, outcomes: list[str]) -> DataFrame:
     testing = rows.filter(F.col("split") == "testing")
     q, p = len(st.outcomes), d.p
     means = impute_means(fitting.select("id", "fold", "scores", "features", "n_null"), q, p)
-    key = ("holdout", tuple(outcomes), st.signature(tables_of("extended")))
+    # every score is fitted once per session; the holdout reports read the fits they need
+    key = ("holdout", st.signature(tables_of("extended")))
     if key not in SESSION_RESULTS:
-        SESSION_RESULTS[key] = fit(d, PathSpec(grid="auto", cv=False), outcomes, st.outcomes, impute=True, rows=fitting, means=means)
+        SESSION_RESULTS[key] = fit(d, PathSpec(grid="auto", cv=False), st.outcomes, st.outcomes, impute=True, rows=fitting, means=means)
     res = SESSION_RESULTS[key]
     last = res.path().groupBy("outcome").agg(F.max("step").alias("step"))
     fits = res.coefficients_at(last).select("outcome", "intercept", "idx", "val")

@@ -11,19 +11,21 @@ from .common import staged
 
 def local_roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """Smallest node reachable from each of the nodes 0..n-1 over the links (a, b)."""
-    parent = list(range(n))
-
-    def find(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for x, y in zip(a.tolist(), b.tolist()):
-        x, y = find(x), find(y)
-        if x != y:
-            parent[max(x, y)] = min(x, y)
-    return np.array([find(x) for x in range(n)], dtype=np.int64)
+    label = np.arange(n)
+    if not len(a):
+        return label
+    ends, others = np.concatenate((a, b)), np.concatenate((b, a))
+    order = np.argsort(ends, kind="stable")
+    ends, others = ends[order], others[order]
+    starts = np.flatnonzero(np.concatenate(([True], ends[1:] != ends[:-1])))
+    nodes = ends[starts]
+    while True:
+        new = label.copy()
+        new[nodes] = np.minimum(label[nodes], np.minimum.reduceat(label[others], starts))
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
 
 
 def connected_components(links: DataFrame) -> DataFrame:

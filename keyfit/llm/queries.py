@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, exact_dedup, language, mixing, secret_scan, simhash, token_files, toxicity
+from . import bpe, embedding_dedup, exact_dedup, language, mixing, secret_scan, simhash, token_files, toxicity
 from .common import read_rows
 
 # Near-duplicates: words in a shingle and bits that may differ.
@@ -90,3 +90,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_rows(spark, root, "documents")
     model = language.fit(*language.training_sample(docs.filter(_remainder(3) != 1)))
     return language.identify(docs, model).select("doc_id", (_remainder(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def embedding_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return embedding_dedup.near_duplicates(read_rows(spark, root, "embeddings"), 0.95)

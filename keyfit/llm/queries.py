@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, embedding_dedup, exact_dedup, language, mixing, secret_scan, simhash, token_files, toxicity
+from . import bpe, embedding_dedup, exact_dedup, language, mixing, repeats, secret_scan, simhash, token_files, toxicity
 from .common import read_rows
 
 # Near-duplicates: words in a shingle and bits that may differ.
@@ -95,3 +95,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def embedding_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.95 or more."""
     return embedding_dedup.near_duplicates(read_rows(spark, root, "embeddings"), 0.95)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document without the 200-byte strings that occur twice."""
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return repeats.remove_repeats(read_rows(spark, root, "documents"), 200).select(
+        "doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-import uuid
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -35,10 +34,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "keyfi
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster ``spark.checkpoint.dir`` names storage that every executor can see,
-    and it is used as given.  Only when it is unset (a local run or a test) is a fresh
-    folder under the system temporary directory chosen; it is registered with the
-    context so later calls in the same session agree.
+    On a cluster ``spark.checkpoint.dir`` must name storage that every executor can see.
+    Only a session whose executors run inside the driver may leave it unset; a fresh
+    folder under the system temporary directory then serves for the session.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -46,11 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = os.path.join("/tmp", f"keyfit-checkpoint-{uuid.uuid4().hex[:12]}")
+        if not sc._jsc.sc().isLocal():
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="keyfit-checkpoint-")
     sc.setCheckpointDir(root)
     return sc._jsc.sc().getCheckpointDir().get()
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path for an intermediate table under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}"

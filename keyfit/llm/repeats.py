@@ -90,13 +90,14 @@ def _passages(docs: DataFrame, wanted: DataFrame, length: int, shards: int) -> D
                     for side, lo, hi, a, b in ((0, at - half, at + length, at, at + length - half), (1, at - reach, at + length - half, at - half, at + GRAM)):
                         lo, hi = max(lo, 0), min(hi, len(text))
                         if a >= 0 and b <= len(text) and hi - lo >= length:
-                            rows.append((xxh3_64_intdigest(text[a:b], side) % shards, p["anchor"], p["digest"], row["doc"], at, lo - at, text[lo:hi]))
-            columns = list(zip(*rows)) or [()] * 7
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["shard", "anchor", "digest", "doc", "at", "lo", "passage"])
+                            key = xxh3_64_intdigest(text[a:b], side)
+                            rows.append((key % shards, key >> 1, p["anchor"], p["digest"], row["doc"], at, lo - at, text[lo:hi]))
+            columns = list(zip(*rows)) or [()] * 8
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["shard", "beside", "anchor", "digest", "doc", "at", "lo", "passage"])
 
     places = wanted.groupBy("doc").agg(F.collect_list(F.struct("anchor", "digest", "at")).alias("places"))
-    return docs.select("doc", "text").join(places, "doc").mapInArrow(run, "shard long, anchor long, digest long, doc long, at int, lo int, passage binary")
+    return docs.select("doc", "text").join(places, "doc").mapInArrow(run, "shard long, beside long, anchor long, digest long, doc long, at int, lo int, passage binary")
 
 
 def repeated_starts(passages: list[bytes], places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,6 +130,11 @@ def repeated_starts(passages: list[bytes], places: np.ndarray, length: int) -> t
 
 def _agreements(length: int):
     def run(table: pa.Table) -> pa.Table:
+        # only passages whose text beside the anchor is met again can agree with another
+        _, which, met = np.unique(table.column("beside").to_numpy(), return_inverse=True, return_counts=True)
+        table = table.filter(pa.array(met[which] > 1))
+        if not len(table):
+            return pa.table({"anchor": pa.array([], pa.int64()), "digest": pa.array([], pa.int64()), "lo": pa.array([], pa.int32()), "hi": pa.array([], pa.int32())})
         # a document's key spread over 64 bits, plus the place in it, tells places apart
         doc = table.column("doc").to_numpy().view(np.uint64) * MIX[0]
         at, lo = (table.column(c).to_numpy().astype(np.int64) for c in ("at", "lo"))

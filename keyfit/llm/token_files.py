@@ -7,6 +7,7 @@ A rank directory over each bitmap says where in the next level an id continues.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import struct
 from itertools import accumulate
@@ -22,8 +23,10 @@ from .pieces import ragged, segments
 
 # Bits of a bitmap that one entry of the rank directory covers.
 BLOCK = 512
-# Segments of text whose ids a worker remembers.
-MEMO = 400_000
+# Segments of text whose ids a worker remembers from task to task, by tokenizer.
+MEMO = 600_000
+MARKS = (".", ",")
+_REMEMBERED: dict[str, dict[str, bytes]] = {}
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -87,17 +90,19 @@ def _encoder(tokenizer_json: str):
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
-    memo: dict[str, bytes] = {}
+    memo = _REMEMBERED.setdefault(hashlib.sha256(tokenizer_json.encode()).hexdigest(), {})
 
     def encode(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(memo) > MEMO:
             memo.clear()
-        new = [p for p in parts if p not in memo]
+        # a mark that ends a segment after a letter is a token of its own
+        words = [p[:-1] if p[-1:] in MARKS and p[-2:-1].isalpha() else p for p in parts]
+        new = list({w for w in (*words, *MARKS) if w not in memo})
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             for part, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 memo[part] = np.array(found.ids, "<u4").tobytes()
-        ids = [memo[p] for p in parts]
+        ids = [memo[w] if len(w) == len(p) else memo[w] + memo[p[-1]] for w, p in zip(words, parts)]
         return np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
 
     return encode

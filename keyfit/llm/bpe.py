@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The literal map is split by a hash of its keys, since Spark searches a map entry by entry.
 BUCKETS = 1 << 17
 # Text of one batch: larger batches repeat fewer words.
-BATCH_BYTES = 10 << 20
+BATCH_BYTES = 6 << 20
 # A merge is compared as id * POSITIONS + place, so the leftmost of equal ranks comes first.
 POSITIONS = 1 << 31
 # Documents put out at once.

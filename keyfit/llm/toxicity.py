@@ -97,7 +97,7 @@ class ToxicityModel:
         words, stems = set(self.words), tuple(self.stems)
 
         def kind(word: str) -> str:
-            return INSULT if word in words or stems and word.startswith(stems) else CLASSES.get(word, OTHER)
+            return CLASSES.get(word) or (INSULT if word in words or stems and word.startswith(stems) else OTHER)
 
         def read(text: str) -> list[int]:
             text = text.lower()
@@ -128,7 +128,7 @@ def learn_insults(toxic: list[str], clean: list[str]) -> tuple[list[str], list[s
     """Words, and stems, that many toxic texts and hardly any others hold."""
 
     def entries(text: str) -> set[str]:
-        words = set(WORD.findall(text.lower()))
+        words = set(WORD.findall(text.lower())) - CLASSES.keys()
         return words | {w[:n] + "-" for w in words for n in STEMS if len(w) > n}
 
     in_toxic = Counter(e for t in toxic for e in entries(t))

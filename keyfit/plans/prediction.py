@@ -176,7 +176,9 @@ def null_model_cv_error(spark: SparkSession, root: str) -> DataFrame:
     rows = rows.withColumn("outcome", F.element_at(names, F.col("k") + 1))
     per_fold = rows.groupBy("outcome", "fold").agg(F.count(F.lit(1)).alias("n_k"), F.sum("y").alias("s_k"))
     w = Window.partitionBy("outcome")
-    per_fold = per_fold.withColumn("m_out", (F.sum("s_k").over(w) - F.col("s_k")) / (F.sum("n_k").over(w) - F.col("n_k")))
+    # with all rows in one fold there is no mean outside it, and the outcome has no row
+    n_out = F.sum("n_k").over(w) - F.col("n_k")
+    per_fold = per_fold.withColumn("m_out", F.when(n_out > 0, (F.sum("s_k").over(w) - F.col("s_k")) / F.nullif(n_out, F.lit(0))))
     sse = rows.join(per_fold.select("outcome", "fold", "m_out"), ["outcome", "fold"]).groupBy("outcome", "fold").agg(
         F.sum((F.col("y") - F.col("m_out")) ** 2).alias("sse"), F.count(F.lit(1)).alias("n_k")
     )

@@ -64,12 +64,12 @@ def standardize(mom: Moments, k: int = 0, rel_tol: float = 1e-12):
     """Standardized problem for response column ``k``.
 
     Returns (R, c, sd_x, usable, var_y).  A predictor whose variance is zero (up to
-    rounding relative to its magnitude) is constant over the rows: it is unusable
+    rounding, which grows with its squared magnitude) is constant over the rows: it is unusable
     and gets coefficient 0.
     """
     var = np.clip(np.diag(mom.xx).copy(), 0.0, None)
     scale = np.maximum(np.abs(mom.mean_x), 1.0)
-    usable = var > (rel_tol * scale) ** 2
+    usable = var > rel_tol * scale**2
     sd = np.where(usable, np.sqrt(np.where(usable, var, 1.0)), 1.0)
     R = mom.xx / np.outer(sd, sd)
     R[~usable, :] = 0.0

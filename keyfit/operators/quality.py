@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.sinks import write_csv
+
 KEY_REPORT_SCHEMA = T.StructType(
     [
         T.StructField("table", T.StringType(), False),
@@ -56,21 +58,24 @@ def key_report(df: DataFrame, table: str, on: str = "id") -> DataFrame:
     )
 
 
-def validate_keys(spark: SparkSession, tables: dict[str, DataFrame], required: tuple[str, ...], on: str = "id") -> DataFrame:
+def validate_keys(spark: SparkSession, tables: dict[str, DataFrame], required: tuple[str, ...], on: str = "id", path: str | None = None) -> DataFrame:
     """Report key quality of every table; raise when a required table has a null or repeated key.
 
-    The report is computed first (one small row per table) and the failure names
-    every offending table, so the report is never lost to the error.
+    The report has one small row per table.  It is written to ``path`` (CSV), when given,
+    before the failure, which names every offending table.
     """
     parts = [key_report(df, name, on) for name, df in tables.items()]
     rows = reduce(DataFrame.unionByName, parts).collect()
+    report = spark.createDataFrame(rows, KEY_REPORT_SCHEMA)
+    if path:
+        write_csv(report, path)
     bad = [r["table"] for r in rows if r["table"] in required and not r["valid"]]
     if bad:
         detail = "; ".join(
             f"{r['table']}: {r['n_null_ids']} null ids, {r['n_repeated_ids']} repeated ids" for r in rows if r["table"] in bad
         )
         raise ValueError(f"key validation failed: {detail}")
-    return spark.createDataFrame(rows, KEY_REPORT_SCHEMA)
+    return report
 
 
 def missing_value_counts(tables: dict[str, DataFrame], on: str = "id") -> DataFrame:

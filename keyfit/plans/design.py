@@ -31,19 +31,6 @@ from ..sources.tables import ASSAYS, CATEGORICAL, MEASURES, N_MARKERS, OUTCOMES,
 
 FEATURE_SETS = ("base", "extended", "wide", "cumulative")
 
-# Results already written in this session, keyed by what they were computed from;
-# several reports read the same fit, so it is computed once per session.
-SESSION_RESULTS: dict[tuple, object] = {}
-
-
-def tables_of(feature_set: str) -> list[str]:
-    names = ["demo", "pred", "outcome"]
-    if feature_set in ("extended", "cumulative"):
-        names.append("pred2")
-    if feature_set in ("wide", "cumulative"):
-        names.append("pred3")
-    return names
-
 
 @dataclass
 class Design:
@@ -73,17 +60,6 @@ class Study:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    def signature(self, names) -> tuple:
-        """Size and modification time of the named input tables, to key reusable results."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        sig = [self.spark.sparkContext.applicationId, self.root]
-        for n in names:
-            path = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/{n}.parquet")
-            fs = path.getFileSystem(conf)
-            sig.append((n, fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime()))
-        return tuple(sig)
-
     @cached_property
     def demo(self) -> DataFrame:
         return self.table("demo")

@@ -36,7 +36,7 @@ from ..operators.cohorts import N_FOLDS
 from ..session import checkpoint_root
 from . import solvers
 from .design import Design
-from .moments import KeyedMoments, held_out_sse, keyed_moments, sample_shift, score_moments, unpack
+from .moments import KeyedMoments, held_out_sse, keyed_moments, sample_shift, score_moments, spread, unpack
 
 TALL_MAX_PREDICTORS = 2048
 # Coefficients of all outcomes are broadcast to the scoring rows only below this size.
@@ -259,6 +259,11 @@ def _persist(df: DataFrame, name: str = "fit") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_rows(rows: DataFrame) -> DataFrame:
+    """Design rows written once, so that the passes of a fit don't repeat joins and cleaning."""
+    return spread(_persist(rows.select("id", "fold", "scores", "features", "n_null"), "design"))
+
+
 # --- tall route ------------------------------------------------------------------------
 
 
@@ -291,29 +296,29 @@ def tall_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
     """Fit every outcome in ``outcomes`` with the tall (moments) route."""
     p, q = design.p, len(all_outcomes)
     wanted = [all_outcomes.index(o) for o in outcomes]
-    base_rows = rows if rows is not None else design.training()
-    base_rows = base_rows.select("id", "fold", "scores", "features", "n_null")
+    base_rows = rows if rows is not None else stored_rows(design.training())
     shift = sample_shift(base_rows.filter(F.col("n_null") == 0), "features", "scores", p, q)
     sx, sy = shift[:p], shift[p:]
     sy_lit = F.array(*[F.lit(float(v)) for v in sy])
     keep = F.array(*[F.lit(k) for k in wanted])
 
+    # rows without a null predictor share one block, whatever the number of scores
+    blocks = score_moments(base_rows.filter(F.col("n_null") == 0), p, q, shift, wanted)
+    shared = blocks.filter(F.col("kind") == 0).select(F.explode(keep).alias("k"), "fold", "chunk", "vals", "kind")
+    stacked = shared.unionByName(blocks.filter(F.col("kind") == 1).select("k", "fold", "chunk", "vals", "kind"))
     if impute:
+        # the means depend on the score, so only rows with a null are copied for each score
         means = means if means is not None else impute_means(base_rows, q, p)
-        exploded = (
-            base_rows.select("fold", "features", F.posexplode("scores").alias("k", "y"))
+        filled = (
+            base_rows.filter(F.col("n_null") > 0)
+            .select("fold", "features", F.posexplode("scores").alias("k", "y"))
             .filter(F.col("y").isNotNull() & F.array_contains(keep, F.col("k")))
             .join(F.broadcast(means), "k")
             .select("k", "fold", fill_with(F.col("features"), F.col("means")).alias("features"), F.array(F.col("y") - F.element_at(sy_lit, F.col("k") + 1)).alias("y1"))
             .filter(F.forall("features", lambda x: x.isNotNull()))
         )
-        one = keyed_moments(exploded, ["k", "fold"], "features", "y1", p, 1, np.concatenate([sx, [0.0]]))
-        stacked = one.withColumn("kind", F.lit(1))
-    else:
-        train = base_rows.filter(F.col("n_null") == 0)
-        blocks = score_moments(train, p, q, shift, wanted)
-        shared = blocks.filter(F.col("kind") == 0).select(F.explode(keep).alias("k"), "fold", "chunk", "vals", "kind")
-        stacked = shared.unionByName(blocks.filter(F.col("kind") == 1).select("k", "fold", "chunk", "vals", "kind"))
+        one = keyed_moments(filled, ["k", "fold"], "features", "y1", p, 1, np.concatenate([sx, [0.0]]))
+        stacked = stacked.unionByName(one.withColumn("kind", F.lit(2)))
 
     names = list(all_outcomes)
 

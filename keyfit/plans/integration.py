@@ -32,6 +32,7 @@ from ..sources.tables import (
     SCHEMAS,
     database_tables,
     read_table,
+    table_path,
 )
 from .design import Study
 
@@ -119,9 +120,12 @@ SCAN_TABLE_SQL = "SELECT * FROM outcome"
 
 
 def validate_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Key quality of all five tables; fails when demo, outcome or pred has a bad key."""
+    """Key quality of all five tables; fails when demo, outcome or pred has a bad key.
+
+    The report is written as ``key_report.csv`` before any failure.
+    """
     tables = {n: read_table(spark, root, n) for n in ("demo", "outcome", "pred", "pred2", "pred3")}
-    return Q.validate_keys(spark, tables, required=DATABASE_TABLES)
+    return Q.validate_keys(spark, tables, required=DATABASE_TABLES, path=sinks.output_path(spark, "key_report.csv"))
 
 
 def _key_sql(t: str) -> str:
@@ -227,7 +231,7 @@ STAGE_WIDE_FEATURES_SQL = READ_WIDE_CSV_SQL
 
 def rename_columns(spark: SparkSession, root: str) -> DataFrame:
     """Positional names of the headerless assay file: id, then V106 .. V304."""
-    n_cols = len(read_table(spark, root, "pred2").columns)
+    n_cols = len(spark.read.parquet(table_path(root, "pred2")).columns)  # as stored, not as declared
     names = ["id"] + LF.feature_names(ASSAY_FIRST, n_cols - 1)
     return spark.createDataFrame(list(enumerate(names)), "position int, name string")
 

@@ -4,7 +4,8 @@ For rows (key..., x array<double> of length p, y array<double> of length q) this
 computes, per key, the count, the sum of ``z = [x, y] - shift`` and the upper
 triangle of ``sum z z'``.  Each task folds its Arrow batches into one partial per
 key with BLAS (``mapInArrow``); the partials are cut into fixed-size chunks and
-summed per (key, chunk) after one shuffle.  The result is bounded by
+summed per (key, chunk) as vectors, combined before and after one shuffle, so memory does
+not depend on the number of tasks.  The result is bounded by
 keys x (p + q)^2 / 2, whatever the number of rows, and only the fitted models,
 not the moments, are ever needed by the driver.
 
@@ -20,12 +21,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .solvers import Moments
 
+# Values of a packed vector in one row.
 CHUNK = 4096
 
 
@@ -129,16 +133,18 @@ def keyed_moments(
             arrays.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(vals))))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    partials = spread(df.select(*keys, x_col, y_col)).mapInArrow(fold, out_schema)
-    # Element-wise sum of the task partials, on the JVM: each (key, chunk) group holds
-    # one array per task.
-    parts = F.collect_list("vals")
-    total = F.aggregate(F.slice(parts, 2, F.size(parts)), F.element_at(parts, 1), lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
-    return partials.groupBy(*keys, "chunk").agg(total.alias("vals"))
+    partials = df.select(*keys, x_col, y_col).mapInArrow(fold, out_schema)
+    return summed(partials, *keys, "chunk")
+
+
+def summed(partials: DataFrame, *keys: str) -> DataFrame:
+    """Element-wise sum of ``vals`` per key, in one buffer of the array's own length."""
+    total = Summarizer.metrics("sum").summary(array_to_vector("vals"))
+    return partials.groupBy(*keys).agg(total.alias("s")).select(*keys, vector_to_array("s.sum").alias("vals"))
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a pass at least one partition per core.
+    """Give passes over a stored table at least one partition per core.
 
     Small inputs arrive as a single file, hence a single partition; a pass of BLAS
     work then runs in one task.  Inputs that already have enough partitions (any
@@ -231,10 +237,8 @@ def score_moments(rows: DataFrame, p: int, q: int, shift: np.ndarray, wanted: li
         if acc:
             yield _packed_batch(acc, None, arrow_schema)
 
-    partials = spread(rows.select("fold", "scores", "features")).mapInArrow(fold_batches, SCORE_MOMENTS_SCHEMA)
-    parts = F.collect_list("vals")
-    total = F.aggregate(F.slice(parts, 2, F.size(parts)), F.element_at(parts, 1), lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
-    return partials.groupBy("k", "fold", "kind", "chunk").agg(total.alias("vals"))
+    partials = rows.select("fold", "scores", "features").mapInArrow(fold_batches, SCORE_MOMENTS_SCHEMA)
+    return summed(partials, "k", "fold", "kind", "chunk")
 
 
 @dataclass
@@ -259,17 +263,6 @@ class KeyedMoments:
         return KeyedMoments(self.n, self.sz[cols], self.szz[np.ix_(cols, cols)])
 
 
-def assemble(pdf: pd.DataFrame, key: str, d: int) -> dict:
-    """{key value: KeyedMoments} from rows (key, chunk, vals) of one group."""
-    out = {}
-    for kv, part in pdf.groupby(key, sort=False):
-        part = part.sort_values("chunk")
-        vec = np.concatenate([np.asarray(v, dtype=float) for v in part["vals"]])
-        n, sz, szz = unpack(vec, d)
-        out[kv] = KeyedMoments(n, sz, szz)
-    return out
-
-
 def held_out_sse(test: KeyedMoments, shift: np.ndarray, p: int, intercept: float, b: np.ndarray) -> float:
     """Sum of squared errors of y - intercept - x'b over the rows behind ``test``.
 

@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from ..operators.cohorts import N_FOLDS
 from . import solvers
-from .design import SESSION_RESULTS, Study, tables_of
-from .fitting import _persist, predict_wide, select_lambda
+from .design import Study
+from .fitting import _persist, predict_wide, select_lambda, stored_rows
 from .moments import KeyedMoments, keyed_moments, sample_shift, unpack
 
 MR_SCHEMA = T.StructType(
@@ -48,20 +48,10 @@ def _multi_sse(test: KeyedMoments, shift, p, q, intercepts, B):
 
 
 def fit_multi_response(study: Study, steps: int = 100, n_folds: int = N_FOLDS):
-    """Fit the joint path and its cross-validation; returns (raw fit table, design).
-
-    The written fit is reused within the session for the same inputs.
-    """
-    key = ("multi-response", steps, n_folds, study.signature(tables_of("base")))
-    if key not in SESSION_RESULTS:
-        SESSION_RESULTS[key] = _fit_multi_response(study, steps, n_folds)
-    return SESSION_RESULTS[key]
-
-
-def _fit_multi_response(study: Study, steps: int, n_folds: int):
+    """Fit the joint path and its cross-validation; returns (raw fit table, design)."""
     d = study.design("base")
     p, q = d.p, len(study.outcomes)
-    rows = d.training().filter((F.col("n_null") == 0) & F.forall("scores", lambda y: y.isNotNull()))
+    rows = stored_rows(d.training().filter((F.col("n_null") == 0) & F.forall("scores", lambda y: y.isNotNull())))
     shift = sample_shift(rows, "features", "scores", p, q)
     mom = keyed_moments(rows, ["fold"], "features", "scores", p, q, shift)
     groups = F.array(*[F.lit(g) for g in range(-1, n_folds)])

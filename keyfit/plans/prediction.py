@@ -18,8 +18,8 @@ from ..operators import cohorts as C
 from ..operators import quality as Q
 from ..sources import sinks
 from ..sources.tables import OUTCOMES
-from .design import FEATURE_SETS, SESSION_RESULTS, Design, Study, tables_of
-from .fitting import FitResult, PathSpec, fill_with, fit, impute_means, predict_wide, sparse_dot
+from .design import FEATURE_SETS, Design, Study
+from .fitting import FitResult, PathSpec, fill_with, fit, impute_means, predict_wide, sparse_dot, stored_rows
 
 log = logging.getLogger(__name__)
 
@@ -48,16 +48,7 @@ def _study(spark: SparkSession, root: str, validate: bool = False) -> Study:
 def _fit(st: Study, feature_set: str, spec: PathSpec, outcomes=None, **kw) -> tuple[Design, FitResult]:
     d = st.design(feature_set)
     wanted = tuple(outcomes or st.outcomes)
-    cacheable = set(kw) <= {"impute"}
-    key = None
-    if cacheable:
-        key = ("fit", feature_set, spec, wanted, tuple(sorted(kw.items())), st.signature(tables_of(feature_set)))
-        if key in SESSION_RESULTS:
-            return d, SESSION_RESULTS[key]
-    res = fit(d, spec, list(wanted), st.outcomes, **kw)
-    if cacheable:
-        SESSION_RESULTS[key] = res
-    return d, res
+    return d, fit(d, spec, list(wanted), st.outcomes, **kw)
 
 
 def _predictions(d: Design, res: FitResult, outcomes: list[str], step_col: str = "step_min") -> DataFrame:
@@ -430,9 +421,6 @@ def cluster_lambda_search_extended(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_lambda_search_wide(spark: SparkSession, root: str) -> DataFrame:
-    """The wide search; the cleaned genotype rows are staged once as a table first."""
-    st = _study(spark, root)
-    sinks.stage_table(st.markers.clean, sinks.output_path(spark, "wide_features"), "wide_features")
     return cluster_lambda_search(spark, root, "wide")
 
 
@@ -445,16 +433,12 @@ def holdout(spark: SparkSession, root: str, outcomes: list[str]) -> DataFrame:
     """
     st = _study(spark, root)
     d = st.design("extended")
-    rows = d.training().withColumn("split", C.split_of(F.col("id")))
+    rows = stored_rows(d.training()).withColumn("split", C.split_of(F.col("id")))
     fitting = rows.filter(F.col("split") == "training")
     testing = rows.filter(F.col("split") == "testing")
     q, p = len(st.outcomes), d.p
-    means = impute_means(fitting.select("id", "fold", "scores", "features", "n_null"), q, p)
-    # every score is fitted once per session; the holdout reports read the fits they need
-    key = ("holdout", st.signature(tables_of("extended")))
-    if key not in SESSION_RESULTS:
-        SESSION_RESULTS[key] = fit(d, PathSpec(grid="auto", cv=False), st.outcomes, st.outcomes, impute=True, rows=fitting, means=means)
-    res = SESSION_RESULTS[key]
+    means = impute_means(fitting, q, p)
+    res = fit(d, PathSpec(grid="auto", cv=False), outcomes, st.outcomes, impute=True, rows=fitting, means=means)
     last = res.path().groupBy("outcome").agg(F.max("step").alias("step"))
     fits = res.coefficients_at(last).select("outcome", "intercept", "idx", "val")
     names = F.array(*[F.lit(o) for o in st.outcomes])

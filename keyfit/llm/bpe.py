@@ -1,6 +1,6 @@
 """Byte-level BPE in Spark expressions: ranked merges folded over the bytes of distinct words.
 
-A batch of documents is cut into words; each distinct word is encoded once by an
+Documents are cut into words; each distinct word of a task is encoded once by an
 ``aggregate`` that merges its lowest-ranked pair until none is left, looking ranks up in a
 literal map.  Words are held as strings with one character for each byte or token.
 Decoding looks the pieces of the ids up and concatenates them.
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import json
 import zlib
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,10 @@ from .pieces import ragged, segments
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The literal map is split by a hash of its keys, since Spark searches a map entry by entry.
 BUCKETS = 1 << 17
-# Text of one batch: larger batches repeat fewer words.
-BATCH_BYTES = 6 << 20
+# Text of one batch.
+BATCH_BYTES = 4 << 20
+# Encoded words that a task remembers from batch to batch before it starts anew.
+REMEMBERED = 1_000_000
 # A merge is compared as id * POSITIONS + place, so the leftmost of equal ranks comes first.
 POSITIONS = 1 << 31
 # Documents put out at once.
@@ -98,9 +101,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
         import regex
 
         words = regex.compile(pattern)
+        known: dict[str, int] = {}
         for batch in slices(batches, "text", BATCH_BYTES):
             codes, offsets, parts = segments(batch.column("text"))
-            known: dict[str, int] = {}
+            if len(known) > REMEMBERED:
+                known = {}
+            first = len(known)
             inside = [[known.setdefault(w, len(known)) for w in words.findall(part)] for part in parts]
             sizes = np.fromiter(map(len, inside), np.int64, len(inside))
             flat = np.fromiter((x for part in inside for x in part), np.int32, int(sizes.sum()))
@@ -112,9 +118,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
                     "doc_ids": [batch.column("doc_id").to_pylist()],
                     "ends": [upto[1:].astype("<i8").tobytes()],
                     "codes": [every.astype("<i4").tobytes()],
-                    "words": [[w.encode().decode("latin-1") for w in known]],
+                    "first": [first],
+                    "words": [[w.encode().decode("latin-1") for w in islice(known, first, None)]],
                 },
-                schema=pa.schema([("doc_ids", pa.list_(pa.int64())), ("ends", pa.binary()), ("codes", pa.binary()), ("words", pa.list_(pa.string()))]),
+                schema=pa.schema([("doc_ids", pa.list_(pa.int64())), ("ends", pa.binary()), ("codes", pa.binary()), ("first", pa.int32()), ("words", pa.list_(pa.string()))]),
             )
 
     def put_together(batches):
@@ -126,9 +133,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
         for batch in batches:
             for row in range(batch.num_rows):
                 words = batch.column("words")[row].values
-                sizes = pa.compute.utf8_length(words).to_numpy().astype(np.int64)
+                new = pa.compute.utf8_length(words).to_numpy().astype(np.int64)
                 text = pa.compute.binary_join(pa.array([words.to_pylist()]), "")[0].as_py()
-                flat = rank_of[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+                tokens = rank_of[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+                # batches of a task arrive in order, each with the words not met before
+                if batch.column("first")[row].as_py():
+                    flat, sizes = np.concatenate((flat, tokens)), np.concatenate((sizes, new))
+                else:
+                    flat, sizes = tokens, new
                 begin = np.cumsum(sizes) - sizes
                 codes = np.frombuffer(batch.column("codes")[row].as_py(), "<i4")
                 ends = np.frombuffer(batch.column("ends")[row].as_py(), "<i8")
@@ -146,7 +158,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
                     at = int(last[-1])
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    batches = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(cut, "doc_ids array<long>, ends binary, codes binary, words array<string>")
+    batches = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(cut, "doc_ids array<long>, ends binary, codes binary, first int, words array<string>")
     merges, tokens = merge_map(ranks), F.from_json(F.lit(json.dumps(chars)), "array<string>")
     encoded = batches.withColumn("words", F.transform("words", lambda w: encode_word(w, merges, tokens)))
     return encoded.mapInArrow(put_together, "doc_id long, ids array<int>, decoded binary")

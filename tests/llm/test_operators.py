@@ -165,6 +165,19 @@ def test_byte_pairs_round_trip(docs, empty):
     assert bpe.encode(empty, ranks).count() == 0
 
 
+def test_byte_pairs_across_batches(spark):
+    """Words that a task met in an earlier batch keep their tokens in later ones."""
+    import tiktoken
+
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoding = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    common = prose(300) + " "
+    texts = [f"{prose(40)} {common * (bpe.BATCH_BYTES // len(common))}{prose(40)}" for _ in range(3)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {row.doc_id: row.ids for row in bpe.encode(rows, ranks).collect()}
+    assert [found[i] for i in range(3)] == [encoding.encode_ordinary(text) for text in texts]
+
+
 def test_secrets_are_confirmed():
     # invented credentials: only their structure is real
     part = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from .common import staged
 from .components import connected_components, local_roots
+from .pieces import ragged
 
 # Vectors per pivot, shards of a vector to begin with, candidates and neighbours of a node, pruning slack.
 SHARD, OVERLAP, CANDIDATES, DEGREE, ALPHA = 500, 4, 64, 24, 1.2
@@ -27,6 +28,8 @@ APART = 0.8
 # Queries of the audit and the recall it asks for.
 AUDIT, RECALL = 256, 0.98
 BLOCK = 512
+# Neighbours looked at together, and (query, vector) marks held at once.
+EXPANDED, SEEN = 1 << 17, 1 << 26
 
 
 def _unit(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -61,38 +64,54 @@ def pruned_neighbours(x: np.ndarray, candidates: int = CANDIDATES, degree: int =
     return out
 
 
-def links_in_range(x: np.ndarray, graph: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, found) of different rows with cosine ``least`` or more that the search reaches."""
+def _around(place: np.ndarray, starts: np.ndarray, near: np.ndarray):
+    """(i, neighbour) for every neighbour of each place[i], about EXPANDED at a time."""
+    sizes = starts[place + 1] - starts[place]
+    piece = np.cumsum(sizes) // EXPANDED
+    for rows in np.split(np.arange(len(place)), np.flatnonzero(np.diff(piece)) + 1):
+        yield np.repeat(rows, sizes[rows]), ragged(near, starts[place[rows]], sizes[rows])
+
+
+def links_in_range(x: np.ndarray, starts: np.ndarray, near: np.ndarray, least: float):
+    """Arrays (query, found) of different rows with cosine ``least`` or more that the search reaches.
+
+    Row i's neighbours are ``near[starts[i] : starts[i + 1]]``.  Each pair comes once from
+    either side, in pieces of bounded size however many rows lie close together.
+    """
     medoid = int((x @ x.mean(axis=0)).argmax())
-    near = 1 - (1 - least) * DETOUR
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    for at in range(0, len(x), BLOCK):
-        mine = np.arange(at, min(at + BLOCK, len(x)))
+    detour = 1 - (1 - least) * DETOUR
+    block = max(1, min(BLOCK, SEEN // len(x)))
+    for at in range(0, len(x), block):
+        mine = np.arange(at, min(at + block, len(x)))
         here, best = np.full(len(mine), medoid), x[mine] @ x[medoid]
         moving = np.arange(len(mine))
         while len(moving):  # greedy walk towards the query
-            around = graph[here[moving]]
-            cosine = np.where(around >= 0, np.einsum("nrd,nd->nr", x[around], x[mine[moving]]), -2)
-            step = cosine.argmax(axis=1)
-            better = cosine[np.arange(len(moving)), step] > best[moving]
-            moving, around, cosine, step = moving[better], around[better], cosine[better], step[better]
-            rows = np.arange(len(moving))
-            here[moving], best[moving] = around[rows, step], cosine[rows, step]
-        seen = np.zeros((len(mine), len(x)), bool)
-        query, place = np.concatenate((np.arange(len(mine)),) * 2), np.concatenate((here, mine))
-        while len(query):  # widen while there is something in range
-            around = graph[place]
-            keys = np.unique((query[:, None] * len(x) + around)[around >= 0])
-            query, place = np.divmod(keys, len(x))
-            new = ~seen[query, place]
-            query, place = query[new], place[new]
-            seen[query, place] = True
-            cosine = np.concatenate([np.einsum("nd,nd->n", x[mine[query[i : i + 65536]]], x[place[i : i + 65536]]) for i in range(0, len(query), 65536)] or [np.empty(0)])
-            hit = (cosine >= least) & (mine[query] != place)
-            found.append((mine[query[hit]], place[hit]))
-            query, place = query[cosine >= near], place[cosine >= near]
-    a, b = (np.concatenate(f) for f in zip(*found))
-    return a, b
+            step, cosine = here[moving], best[moving]
+            for rows, places in _around(here[moving], starts, near):
+                close = np.einsum("nd,nd->n", x[places], x[mine[moving[rows]]])
+                order = np.lexsort((close, rows))
+                top = order[np.flatnonzero(np.diff(rows[order], append=-1))]
+                step[rows[top]], cosine[rows[top]] = places[top], close[top]
+            better = cosine > best[moving]
+            moving = moving[better]
+            here[moving], best[moving] = step[better], cosine[better]
+        seen = np.zeros(len(mine) * len(x), bool)
+        ahead = [(np.arange(len(mine)), here), (np.arange(len(mine)), mine)]
+        while ahead:  # widen while there is something in range
+            query, place = (np.concatenate(part) for part in zip(*ahead))
+            ahead = []
+            for rows, places in _around(place, starts, near):
+                keys = query[rows] * len(x) + places
+                keys = np.unique(keys[~seen[keys]])
+                if not len(keys):
+                    continue
+                seen[keys] = True
+                asked, met = np.divmod(keys, len(x))
+                cosine = np.einsum("nd,nd->n", x[mine[asked]], x[met])
+                hit = (cosine >= least) & (mine[asked] != met)
+                yield mine[asked[hit]], met[hit]
+                if (cosine >= detour).any():
+                    ahead.append((asked[cosine >= detour], met[cosine >= detour]))
 
 
 def _pivots(nodes: DataFrame, count: int) -> np.ndarray:
@@ -133,17 +152,14 @@ def _search(nodes: DataFrame, pivots: np.ndarray, overlap: int, least: float) ->
         b = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
         inside = ids[b] == near  # others are met in the shards they belong to
         a, b = a[inside], b[inside]
-        place = np.arange(len(a)) - np.searchsorted(a, a)
-        graph = np.full((len(ids), int(place.max(initial=0)) + 1), -1)
-        graph[a, place] = b
-        a, b = links_in_range(x, graph, least)
-        roots = local_roots(a, b, len(ids))
-        shards = np.array(table.column("shards").to_pylist())
-        shard = table.column("shard")[0].as_py()
-        counted = np.concatenate(
-            [~((shards[a[i : i + 65536], :, None] == shards[b[i : i + 65536], None, :]) & (shards[a[i : i + 65536], :, None] < shard)).any(axis=(1, 2)) for i in range(0, len(a), 65536)] or [np.empty(0, bool)]
-        )
-        n = np.bincount(a[counted], table.column("copies").to_numpy()[b[counted]], len(ids)).astype(np.int64)
+        starts = np.searchsorted(a, np.arange(len(ids) + 1))
+        shards, copies = np.stack(table.column("shards").to_numpy()), table.column("copies").to_numpy()
+        earlier = shards < table.column("shard")[0].as_py()
+        roots, n = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+        for a, b in links_in_range(x, starts, b, least):
+            roots = local_roots(roots[a], roots[b], len(ids))[roots]
+            counted = ~((shards[a, :, None] == shards[b, None, :]) & earlier[a, :, None]).any(axis=(1, 2))
+            n += np.bincount(a[counted], copies[b[counted]], len(ids)).astype(np.int64)
         return pa.table({"node": ids, "root": ids[roots], "n": n})
 
     vector = dict(nodes.dtypes)["vector"]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import json
-import zlib
 from itertools import islice
 
 import numpy as np
@@ -26,6 +25,8 @@ from .pieces import ragged, segments
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The literal map is split by a hash of its keys, since Spark searches a map entry by entry.
 BUCKETS = 1 << 17
+# Seed of Spark's xxhash64.
+SEED = 42
 # Text of one batch.
 BATCH_BYTES = 4 << 20
 # Encoded words that a task remembers from batch to batch before it starts anew.
@@ -48,15 +49,17 @@ def _char(piece: bytes, rank: int) -> str:
 
 
 def merge_map(ranks: dict[bytes, int]) -> Column:
-    """Literal buckets of {two tokens' characters: id of their union}."""
+    """Literal buckets of {two tokens' characters: id of their union * POSITIONS}."""
+    from xxhash import xxh64_intdigest
+
     chars = {piece: _char(piece, rank) for piece, rank in ranks.items()}
     buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
     for piece, rank in ranks.items():
         for i in range(1, len(piece)):
             left, right = chars.get(piece[:i]), chars.get(piece[i:])
             if left and right:
-                buckets[zlib.crc32((left + right).encode()) % BUCKETS][left + right] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+                buckets[xxh64_intdigest((left + right).encode(), SEED) % BUCKETS][left + right] = rank * POSITIONS
+    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,bigint>>")
 
 
 def encode_word(word: Column, merges: Column, chars: Column) -> Column:
@@ -68,8 +71,7 @@ def encode_word(word: Column, merges: Column, chars: Column) -> Column:
 
     def union(text: Column, at: Column) -> Column:
         pair = F.substring(text, at, F.lit(2))
-        bucket = F.get(merges, F.crc32(pair.cast("binary")).bitwiseAND(BUCKETS - 1).cast("int"))
-        return bucket[pair].cast("long") * POSITIONS + at
+        return F.get(merges, F.xxhash64(pair).bitwiseAND(BUCKETS - 1).cast("int"))[pair] + at
 
     def step(state: Column, _: Column) -> Column:
         text, best = state["text"], state["best"]

@@ -39,7 +39,7 @@ def column_stats(X: np.ndarray, X2: np.ndarray, w: np.ndarray):
     return mu, np.where(usable, np.sqrt(var), 1.0), usable
 
 
-def lasso_path_dense(X, w, y, lambdas, mu, sd, usable, first: int | None = None, rounds: int = 40):
+def lasso_path_dense(X, w, y, lambdas, mu, sd, usable, first: int | None = None):
     """Exact lasso path over the rows where ``w`` is 1, on standardized columns of ``X``.
 
     ``X`` holds raw values for all rows of the task (rows outside ``w`` are ignored);
@@ -68,9 +68,7 @@ def lasso_path_dense(X, w, y, lambdas, mu, sd, usable, first: int | None = None,
     conv = np.ones(L, dtype=bool)
     done = 0  # grid[:done] are verified
     start = None
-    for _ in range(rounds):
-        if done == L:
-            break
+    while done < L:  # every round verifies a penalty or adds a candidate
         XS = (X[np.ix_(rows, S)] - mu[S]) / sd[S]
         R = XS.T @ XS / n
         st = None if start is None else (start[0], start[1][S])
@@ -95,13 +93,12 @@ def lasso_path_dense(X, w, y, lambdas, mu, sd, usable, first: int | None = None,
             start = (grid[done + upto - 1], betas[order[done + upto - 1]])
         done += upto
         if done == L:
-            return betas, conv
+            break
         # add the worst violators (violations at later penalties are likely entrants
         # too, so they join now), at most about the row count per round
         excess = np.max(np.where(viol[:, upto:], np.abs(G[:, upto:]) / grid[done:][None, :], 0.0), axis=1)
         worst = np.argsort(-excess)[: max(2 * n, 100)]
         S = np.union1d(S, worst[excess[worst] > 0])
-    conv[order[done:]] = False
     return betas, conv
 
 
@@ -180,6 +177,8 @@ def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
             wt = train.astype(float)
             mu, sd, usable = column_stats(Xk, X2k, wt)
             betas, conv = lasso_path_dense(Xk, wt, yk, grid, mu, sd, usable)
+            if not conv.all():
+                raise ArithmeticError(f"{names[k]}, fold {grp}: no exact solution at penalties {grid[~conv].tolist()}")
             B = np.where(usable[None, :], betas / sd[None, :], 0.0)
             ym = yk[train].mean()
             intercepts = ym - B @ mu

@@ -95,24 +95,43 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.mix_report(empty).count() == 0
 
 
-def test_repeated_bytes(docs, empty):
-    length = 200
-    texts = [(t or "").encode() for t in TEXTS]
+def assert_repeats_removed(found, texts, length=200):
     starts: dict[bytes, int] = {}
-    for t in texts:
+    for t in texts.values():
         for i in range(len(t) - length + 1):
             starts[t[i : i + length]] = starts.get(t[i : i + length], 0) + 1
-    for row in repeats.remove_repeats(docs, length).collect():
-        text = texts[(row.doc_id - 1) // 3]
+    for row in found.collect():
+        text = texts[row.doc_id]
         gone = np.zeros(len(text), bool)
         for i in range(len(text) - length + 1):
             if starts[text[i : i + length]] > 1:
                 gone[i : i + length] = True
         assert bytes(row.kept) == bytes(b for b, g in zip(text, gone) if not g)
         assert sum(s.end - s.start for s in row.removed) == gone.sum()
+
+
+def test_repeated_bytes(docs, empty):
+    assert_repeats_removed(repeats.remove_repeats(docs, 200), {i * 3 + 1: (t or "").encode() for i, t in enumerate(TEXTS)})
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_common_line_in_different_surroundings(spark, monkeypatch):
+    """However many documents share a line, few of its passages are compared in one shard."""
+    line = prose(45)[:260]
+    texts = {i: f"{prose(40)}{'xy'[i % 2] * (i % 7)}{line}{'z' * (i % 5)}{prose(40)}".encode() for i in range(80)}
+    sizes, compared = [], repeats.comparable_passages
+
+    def spy(*args):
+        passages, spans, total = compared(*args)
+        sizes.extend(r["count"] for r in passages.groupBy("key").count().collect())
+        return passages, spans, total
+
+    monkeypatch.setattr(repeats, "comparable_passages", spy)
+    rows = spark.createDataFrame([(i, t.decode()) for i, t in texts.items()], "doc_id long, text string")
+    assert_repeats_removed(repeats.remove_repeats(rows, 200, shard_rows=10), texts)
+    assert sizes and max(sizes) <= 10
+
+
 def test_suffix_array():
     for _ in range(300):
         text = bytes(random.choices(range(random.choice((1, 2, 4))), k=random.randint(1, 60)))

@@ -138,11 +138,16 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language that the model knows."""
+    """The rows of ``docs`` whose text is in some language that the model knows.
+
+    Without a model, as when no document has a language to learn from, every row whose text
+    has a letter stays.
+    """
 
     def run(batches):
         for batch in slices(batches, "text"):
-            names, _ = predict([t or "" for t in batch.column("text").to_pylist()], model)
-            yield batch.filter(pa.array([n != UNDETERMINED for n in names], pa.bool_()))
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            known = [n != UNDETERMINED for n in predict(texts, model)[0]] if model else [bool(LETTER.search(t)) for t in texts]
+            yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

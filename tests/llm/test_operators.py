@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keyfit.llm import bpe, embedding_dedup, exact_dedup, language, mixing, repeats, secret_scan, simhash, suffixes, token_files, toxicity
 
@@ -225,6 +226,12 @@ def test_language_of_held_out_texts(spark, docs, medium_root):
     assert language.keep_identified(docs, model).count() == len(TEXTS) - 3
 
 
+def test_texts_stay_without_known_languages(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    model = language.fit(*language.training_sample(unlabelled))
+    assert language.keep_identified(unlabelled, model).count() == len(TEXTS) - 3
+
+
 def test_toxic_clauses():
     toxic = [f"{prose(20)}. you are a {random.choice(('blorg', 'snarfling', 'snarfo'))} {prose(3)}" for _ in range(60)]
     model = toxicity.fit(toxic + [prose(25) for _ in range(200)], [1] * 60 + [0] * 200)

@@ -10,6 +10,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,8 +24,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 LEAST_ASSIGN, LEAST_ACCESS, LEAST_HEX = 12, 18, 16
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-# A key's base64 begins with the header of a sequence or of the OpenSSH format; lines may be broken.
-KEY64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-Za-z0-9+/]|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# A key's base64 begins with the header of a sequence or of the OpenSSH format.  Lines may be
+# broken, also by line ends written out as in JSON.
+KEY64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n)|(?<=\\r))(?:M[A-Za-z0-9+/]|b3BlbnNzaC1rZXkt)[A-Za-z0-9+/]{30,}")
+NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)([A-Za-z0-9+/]+)")
+PADDING = re.compile(r"={0,2}")
+OPENSSH = b"openssh-key-v1\0"
 KEY_HEX = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 KINDS = ("assign", "access", "hex", "key", "signed")
 # Cheap tests of a whole batch that decide which texts a pattern is run on.
@@ -66,7 +71,7 @@ def _sequence(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def is_key(data: bytes) -> bool:
     """A private or public key in a DER structure or in OpenSSH's length-prefixed fields."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(OPENSSH):
         at, fields = 15, 0
         while at + 4 <= len(data) and fields < 3:
             at += 4 + int.from_bytes(data[at : at + 4], "big")
@@ -87,16 +92,68 @@ def _signed(match: re.Match) -> bool:
     return isinstance(head, dict) and "alg" in head and isinstance(body, dict)
 
 
-def _decoded(text: str, hexadecimal: bool) -> bytes:
+def _decoded(text: str) -> bytes:
+    """What whole groups of base64 and a last part without padding hold; nothing if that can't be."""
     try:
-        if hexadecimal:
-            return bytes.fromhex(text)
-        text = re.sub(r"\s+", "", text).rstrip("=")
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except (ValueError, binascii.Error):
         return b""
 
 
+def _stated_size(data: bytes) -> int | None:
+    """Bytes of the key that ``data`` begins with, as its own lengths state them; None if they don't."""
+    if data.startswith(OPENSSH):
+        at, fields = len(OPENSSH), 3  # cipher and its settings, then a number of public keys and the private part
+        while fields and at + 4 <= len(data):
+            at, fields = at + 4 + int.from_bytes(data[at : at + 4], "big"), fields - 1
+        fields = int.from_bytes(data[at : at + 4], "big") + 1 if at + 4 <= len(data) else 0
+        at += 4
+        while fields and at + 4 <= len(data):
+            at, fields = at + 4 + int.from_bytes(data[at : at + 4], "big"), fields - 1
+        return at if not fields and at <= len(data) else None
+    if len(data) < 6 or data[0] != 0x30:
+        return None
+    width = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + (int.from_bytes(data[2 : 2 + width], "big") + width if width else data[1]) if width <= 4 else None
+
+
+def _key64_end(text: str, match: re.Match) -> int | None:
+    """Where the key that begins at ``match`` ends, its padding included; None if it is no key.
+
+    Lines are taken in until they hold what the key states as its size, so that text on the
+    line after a key stays out.  An OpenSSH key that is cut short ends with its last line.
+    """
+    head = _decoded(match[0][:28])
+    openssh = head.startswith(OPENSSH)
+    size = None if openssh else _stated_size(head)
+    if size is None and not openssh:
+        return None
+    lines, ends, held = [match[0]], [match.end()], len(match[0])
+    while (size is None or held * 6 // 8 < size) and (more := NEXT_LINE.match(text, ends[-1])):
+        lines.append(more[1])
+        ends.append(more.end())
+        held += len(more[1])
+    data = _decoded("".join(lines)[: None if size is None else -(-size * 8 // 6)])
+    if not is_key(data):
+        return None
+    size = _stated_size(data) or len(data)
+    over = held - -(-size * 8 // 6)
+    while len(lines) > 1 and over >= len(lines[-1]):
+        over -= len(lines.pop())
+        ends.pop()
+    return PADDING.match(text, ends[-1] - max(over, 0)).end()
+
+
+def _keys64(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of every key in base64."""
+    at = 0
+    while match := KEY64.search(text, at):
+        end = _key64_end(text, match)
+        if end:
+            yield match.start(), end
+        at = end or match.end()
+
+
 def find_spans(text: str, kinds: frozenset[str] = frozenset(KINDS)) -> list[tuple[int, int, int]]:
     """(start, place of the kind in KINDS, end) of every secret of these kinds, in order."""
     spans = []
@@ -107,8 +164,8 @@ def find_spans(text: str, kinds: frozenset[str] = frozenset(KINDS)) -> list[tupl
     if "hex" in kinds:
         spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text) if m.end() - m.start() >= LEAST_HEX]
     if "key" in kinds:
-        spans += [(m.start(), 3, m.end()) for m in KEY64.finditer(text) if is_key(_decoded(m[0], False))]
-        spans += [(m.start(), 3, m.end()) for m in KEY_HEX.finditer(text) if is_key(_decoded(m[0], True))]
+        spans += [(start, 3, end) for start, end in _keys64(text)]
+        spans += [(m.start(), 3, m.end()) for m in KEY_HEX.finditer(text) if is_key(bytes.fromhex(m[0]))]
     if "signed" in kinds:
         spans += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if _signed(m)]
     return sorted(spans)

@@ -211,6 +211,24 @@ def test_secrets_are_confirmed():
     assert len(found) == 5
 
 
+def test_keys_end_where_they_say():
+    # invented keys: only their structure is real
+    def key(sizes: int) -> str:
+        numbers = b"".join(b"\x02" + bytes([sizes]) + bytes([i + 1] * sizes) for i in range(9))
+        return base64.b64encode(b"\x30\x81" + bytes([len(numbers)]) + numbers).decode()
+
+    field = lambda x: len(x).to_bytes(4, "big") + x
+    openssh = base64.b64encode(b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(b"p" * 40) + field(b"s" * 60)).decode()
+    keys = [key(13), key(10), openssh]
+    assert "=" not in keys[0]
+    for whole in keys:
+        for end in ("\n", "\r\n", "\\n", "\\r\\n"):
+            broken = end.join(whole[i : i + 64] for i in range(0, len(whole), 64))
+            for one in (whole, broken):
+                text = f"BEGIN{end if end != chr(10) else ' '}{one}{end}Regards{end}{one}{end}{one}{end}and more"
+                assert [text[a:b] for a, _, b in secret_scan.find_spans(text, frozenset({"key"}))] == [one] * 3
+
+
 def test_secret_scan_on_odd_rows(docs):
     assert all(r.secrets == [] for r in secret_scan.scan(docs).filter("doc_id < 20").collect())
     assert secret_scan.scan(docs).count() == len(TEXTS)

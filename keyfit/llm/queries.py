@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, embedding_dedup, exact_dedup, language, mixing, repeats, secret_scan, simhash, token_files, toxicity
+from . import bpe, embedding_dedup, exact_dedup, fill_middle, language, mixing, repeats, resampling, secret_scan, simhash, token_files, toxicity
 from .common import read_rows
 
 # Near-duplicates: words in a shingle and bits that may differ.
@@ -103,3 +103,18 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return repeats.remove_repeats(read_rows(spark, root, "documents"), 200).select(
         "doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def middles_moved(spark: SparkSession, root: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of the result and of the text rebuilt from it."""
+    moved = fill_middle.fill_in_middle(read_rows(spark, root, "documents"))
+    back = fill_middle.restored(F.col("output"), F.col("form"))
+    digest = lambda text, name: F.sha2(text.cast("binary"), 256).alias(name)
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output"), "output_sha256"), digest(back, "restored_sha256")
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's importance for the benchmark's word runs, and the draw of one in twenty."""
+    return resampling.draw_report(read_rows(spark, root, "documents"), read_rows(spark, root, "benchmark"))

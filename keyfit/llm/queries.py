@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, embedding_dedup, exact_dedup, fill_middle, language, mixing, repeats, resampling, secret_scan, simhash, token_files, toxicity
+from . import bpe, embedding_dedup, exact_dedup, fill_middle, language, mixing, quality_rules, repeats, resampling, secret_scan, simhash, token_files, toxicity
 from .common import read_rows
 
 # Near-duplicates: words in a shingle and bits that may differ.
@@ -118,3 +118,8 @@ def middles_moved(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's importance for the benchmark's word runs, and the draw of one in twenty."""
     return resampling.draw_report(read_rows(spark, root, "documents"), read_rows(spark, root, "benchmark"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts behind the quality rules of every document, and whether it is kept."""
+    return quality_rules.judge(read_rows(spark, root, "documents")).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")

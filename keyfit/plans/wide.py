@@ -1,202 +1,410 @@
-"""The wide route: tens of thousands of predictors, rows in the hundreds or thousands.
-
-A Gram matrix of 45,000 predictors would be 16 GB, so it is never formed.  The
-design rows are sent to one group per fold complement (plus one for all rows);
-each group task holds its rows' predictor matrix and, per outcome, solves the
-lasso on a *candidate set* of predictors:
-
-1. candidates start as the predictors most correlated with the outcome;
-2. the exact path (``solvers.lasso_path``) is solved on the candidates' Gram;
-3. the optimality conditions are checked over **all** predictors at every penalty
-   with one matrix product; predictors that violate them join the candidates and
-   the path is solved again.
-
-The result is the exact lasso over all predictors.  A group's memory is its rows
-times the predictors, which ``MAX_GROUP_BYTES`` bounds; the group count is the
-fold count plus one, independent of the data.
+"""The wide route: the exact lasso over tens of thousands of predictors.
+
+A Gram matrix of 45,000 predictors would be 16 GB, so it is never formed, and no task
+ever holds all rows of all predictors.  The design is stored once in tiles, a block of
+predictors by a chunk of rows.  Then every round
+
+1. gathers the *candidate* predictors of each outcome from the tiles, and reduces their
+   rows to triangular factors (``factors``);
+2. solves the lasso path on the candidates, one task per outcome and fold complement;
+3. multiplies every tile with the solutions' residuals, which shows the predictors that
+   violate the optimality conditions at some penalty.
+
+Violators join the candidates.  Penalties above the first violation are final, and the
+path goes on from there, until no penalty is left.  The first candidates are those most
+correlated with the outcome.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import solvers
 from .design import Design
-from .fitting import FIT_SCHEMA, FitResult, PathSpec, _persist, impute_means
+from .factors import centred, combined, packed, reduced, unpacked
+from .fitting import FIT_SCHEMA, FitResult, PathSpec, _persist, stored_rows
+from .moments import _list_matrix
+
+# Rows of a tile at most (on average), and its values.
+CHUNK_ROWS, TILE_VALUES = 4096, 1 << 21
+# Candidates that join an outcome's in one round, at most; further violators join later.
+MOST_NEW = 2000
+# Penalties that a round goes on from those that are final, and the gradient, as a share of the
+# penalty, from which a predictor joins the candidates before it violates anything.
+AHEAD, NEAR = 16, 0.8
+# Tasks among which an outcome's paths are divided; each receives all of its candidates.
+SHARES = 4
+# Residuals that meet a tile at once.
+PRODUCT_BYTES = 64 << 20
+NEVER = 1 << 30  # no penalty
+ALL = -1  # the fit on all rows, beside those on each fold's complement
+TILE = "r int, c int, x binary, fold binary, y binary"
+SOLVED = (
+    "k int, g int, first int, lambdas array<double>, cols array<int>, b binary, intercepts array<double>, sse array<double>, "
+    "n_test long, mse array<double>, n_train long, exact array<boolean>, start_lambda double, start_cols array<int>, start array<double>"
+)
+
+
+def make_tiles(rows: DataFrame, p: int, chunks: int, width: int) -> DataFrame:
+    """Rows (id, fold, scores, features) as ``TILE``: values of ``width`` predictors, rows by id."""
+
+    def cut(batches):
+        for b in batches:
+            x, r = _list_matrix(b.column("features"), p), b.column("r").to_numpy()
+            ids, fold, y = b.column("id").to_numpy(), b.column("fold").to_numpy().astype(float), _list_matrix(b.column("scores"), len(b.column("scores")[0]) if b.num_rows else 1)
+            for chunk in np.unique(r):
+                mine = r == chunk
+                for c in range(0, p, width):
+                    values = (ids[mine].tobytes(), packed(x[mine, c : c + width]), fold[mine].tobytes(), packed(y[mine]))
+                    yield pa.RecordBatch.from_pydict({"r": [int(chunk)], "c": [c // width], **{k: [v] for k, v in zip(("ids", "x", "fold", "y"), values)}}, schema=schema)
+
+    schema = pa.schema([("r", pa.int32()), ("c", pa.int32()), ("ids", pa.binary()), ("x", pa.binary()), ("fold", pa.binary()), ("y", pa.binary())])
+
+    def join(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids = np.concatenate([np.frombuffer(v, np.int64) for v in pdf["ids"]])
+        order = np.argsort(ids, kind="stable")
+        whole = {name: np.frombuffer(b"".join(pdf[name])).reshape(len(ids), -1)[order].tobytes() for name in ("x", "fold", "y")}
+        return pd.DataFrame({"r": pdf["r"].iloc[:1], "c": pdf["c"].iloc[:1], **{k: [v] for k, v in whole.items()}})
+
+    chunked = rows.select(F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int").alias("r"), "id", "fold", "scores", "features")
+    pieces = chunked.mapInArrow(cut, "r int, c int, ids binary, x binary, fold binary, y binary")
+    return _persist(pieces.groupBy("r", "c").applyInPandas(join, TILE), "tiles")
+
+
+def _values(tile, k: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(predictors, folds, scores) of a tile; with ``k``, nulls filled with outcome k's means."""
+    fold = np.frombuffer(tile.fold)
+    x, y = (np.frombuffer(v).reshape(len(fold), -1) for v in (tile.x, tile.y))
+    if k is not None and getattr(tile, "fill", None) is not None:
+        fill = np.frombuffer(tile.fill).reshape(y.shape[1], -1)[k]
+        x = np.where(np.isnan(x), fill, x)
+    return x, fold, y
+
+
+def with_means(tiles: DataFrame) -> DataFrame:
+    """``tiles`` with ``fill``: each outcome's mean of every predictor, zero where it has no value."""
+
+    def sums(frames):
+        for pdf in frames:
+            for tile in pdf.itertuples():
+                x, _, y = _values(tile)
+                scored, present = (~np.isnan(y)).astype(float).T, (~np.isnan(x)).astype(float)
+                yield pd.DataFrame({"c": [tile.c], "s": [packed(np.stack([scored @ np.nan_to_num(x), scored @ present]))]})
+
+    def mean(pdf: pd.DataFrame) -> pd.DataFrame:
+        total, n = sum(np.frombuffer(s) for s in pdf["s"]).reshape(2, -1)
+        return pd.DataFrame({"c": pdf["c"].iloc[:1], "fill": [(total / np.maximum(n, 1)).tobytes()]})
+
+    means = tiles.mapInPandas(sums, "c int, s binary").groupBy("c").applyInPandas(mean, "c int, fill binary")
+    return tiles.join(_persist(means, "means"), "c")
+
+
+def _merge(a, b):
+    """Counts, means, squared deviations and co-deviations (n, x, y, xx, xy) of two sets of rows as one."""
+    n = a[0] + b[0]
+    if a[0] == 0 or b[0] == 0:
+        return a if b[0] == 0 else b
+    dx, dy, w = b[1] - a[1], b[2] - a[2], a[0] * b[0] / n
+    return n, a[1] + dx * (b[0] / n), a[2] + dy * (b[0] / n), a[3] + b[3] + dx * dx * w, a[4] + b[4] + dx * dy * w
+
+
+def deviations(tiles: DataFrame, wanted: list[int], groups: list[int], n_folds: int) -> DataFrame:
+    """(k, g, c, n, sd, corr): every group's rows, each predictor's deviation there, 0 if constant, and
+    its covariance with the outcome, divided by that deviation."""
+
+    def of_folds(frames):
+        for pdf in frames:
+            for tile in pdf.itertuples():
+                for k in wanted:
+                    x, fold, y = _values(tile, k)
+                    parts = []
+                    for f in range(n_folds):
+                        mine = (fold == f) & ~np.isnan(y[:, k])
+                        a, b, n = x[mine], y[mine, k], int(mine.sum())
+                        if n:
+                            mx, my = a.mean(axis=0), b.mean()
+                            a = a - mx
+                            parts.append(np.concatenate([[f, n, my], mx, (a * a).sum(axis=0), (b - my) @ a]))
+                    if parts:
+                        yield pd.DataFrame({"k": [k], "c": [tile.c], "s": [packed(np.stack(parts))], "width": [len(parts[0])]})
+
+    def of_groups(pdf: pd.DataFrame) -> pd.DataFrame:
+        width = int(pdf["width"].iloc[0])
+        p = (width - 3) // 3
+        rows = np.vstack([unpacked(s, width) for s in pdf["s"]])
+        nothing = (0, np.zeros(p), 0.0, np.zeros(p), np.zeros(p))
+        out = []
+        for g in groups:
+            n, x, _, xx, xy = reduce(_merge, ((r[1], r[3 : 3 + p], r[2], r[3 + p : 3 + 2 * p], r[3 + 2 * p :]) for r in rows if r[0] != g), nothing)
+            sd = np.sqrt(xx / max(n, 1))
+            sd[sd <= 1e-12 * np.abs(x)] = 0.0
+            corr = np.divide(xy / max(n, 1), sd, out=np.zeros(p), where=sd > 0)
+            out.append((pdf["k"].iloc[0], g, pdf["c"].iloc[0], int(n), packed(sd), packed(corr)))
+        return pd.DataFrame(out, columns=["k", "g", "c", "n", "sd", "corr"])
+
+    found = tiles.mapInPandas(of_folds, "k int, c int, s binary, width int")
+    return _persist(found.groupBy("k", "c").applyInPandas(of_groups, "k int, g int, c int, n long, sd binary, corr binary"), "deviations")
+
+
+def _strongest(scored: DataFrame, most: int) -> dict[tuple[int, int], np.ndarray]:
+    """The ``most`` predictors j of each outcome k and group g with the highest score."""
+    rank = F.row_number().over(Window.partitionBy("k", "g").orderBy(F.desc("score"), "j"))
+    top = scored.withColumn("rank", rank).filter(F.col("rank") <= most).select("k", "g", "j").toPandas()
+    return {(int(k), int(g)): np.sort(part["j"].to_numpy()) for (k, g), part in top.groupby(["k", "g"])}
+
+
+def gather(tiles: DataFrame, candidates: dict[int, np.ndarray], width: int) -> DataFrame:
+    """(k, r, x, fold, y): each outcome's candidates, in ascending order, and its scores."""
 
-MAX_GROUP_BYTES = 6 * 1024**3
+    def pick(frames):
+        for pdf in frames:
+            for tile in pdf.itertuples():
+                for k, cols in candidates.items():
+                    own = cols[cols // width == tile.c] - tile.c * width
+                    if len(own):
+                        x, _, y = _values(tile, k)
+                        yield pd.DataFrame({"k": [k], "r": [tile.r], "c": [tile.c], "x": [packed(x[:, own].T)], "fold": [tile.fold], "y": [packed(y[:, k])]})
 
+    def join(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("c")
+        one = pdf.iloc[:1].drop(columns="c")
+        n = len(one["fold"].iloc[0]) // 8
+        one["x"] = [packed(np.frombuffer(b"".join(pdf["x"])).reshape(-1, n).T)]
+        return one
 
-def column_stats(X: np.ndarray, X2: np.ndarray, w: np.ndarray):
-    """Means, population sds and usable flags of X's columns over the rows where w = 1."""
-    n = float(w.sum())
-    mu = (w @ X) / n
-    var = np.maximum((w @ X2) / n - mu * mu, 0.0)
-    usable = var > (1e-12 * np.maximum(np.abs(mu), 1.0)) ** 2
-    return mu, np.where(usable, np.sqrt(var), 1.0), usable
+    picked = tiles.mapInPandas(pick, "k int, r int, c int, x binary, fold binary, y binary")
+    return _persist(picked.groupBy("k", "r").applyInPandas(join, "k int, r int, x binary, fold binary, y binary"), "candidates")
 
 
-def lasso_path_dense(X, w, y, lambdas, mu, sd, usable, first: int | None = None):
-    """Exact lasso path over the rows where ``w`` is 1, on standardized columns of ``X``.
+def fold_factors(chosen: DataFrame, chunks: int) -> DataFrame:
+    """(k, fold, part, width, z): rows standing for [1, candidates, score] of each fold."""
 
-    ``X`` holds raw values for all rows of the task (rows outside ``w`` are ignored);
-    ``mu``, ``sd`` and ``usable`` come from ``column_stats`` on the same rows.
-    Returns (betas on the standardized scale (L x p), converged flags).
+    def run(frames):
+        for pdf in frames:
+            for row in pdf.itertuples():
+                fold, y = np.frombuffer(row.fold), np.frombuffer(row.y)
+                z = np.column_stack([np.ones(len(y)), np.frombuffer(row.x).reshape(len(y), -1), y])
+                for f in np.unique(fold[~np.isnan(y)]):
+                    part = reduced(z[(fold == f) & ~np.isnan(y)])
+                    yield pd.DataFrame({"k": [row.k], "fold": [int(f)], "part": [row.r], "width": [z.shape[1]], "z": [packed(part)]})
 
-    Only the candidates' standardized columns and Gram are ever formed: gradients
-    over all predictors are one product with the raw matrix, because the residuals
-    and the centered candidate columns sum to zero over the rows.  Penalties are
-    handled in decreasing order; once the solution at a penalty is verified over
-    all predictors, later rounds resume the path from it.
+    return combined(chosen.mapInPandas(run, "k int, fold int, part int, width int, z binary"), ["k", "fold"], chunks)
+
+
+def solve_paths(
+    factors: DataFrame,
+    before: DataFrame,
+    open_: dict[tuple[int, int], tuple[int, int]],
+    gathered: dict[int, np.ndarray],
+    candidates: dict[tuple[int, int], np.ndarray],
+    grids: dict[int, np.ndarray],
+) -> DataFrame:
+    """Solve every open (outcome, group) on its own candidates, for its range of penalties; rows of ``SOLVED``."""
+    names = [f.split()[0] for f in SOLVED.split(", ")]
+
+    def solve(pdf: pd.DataFrame, last: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty:
+            return pd.DataFrame(columns=names)
+        k, share = int(pdf["k"].iloc[0]), int(pdf["share"].iloc[0])
+        before = {int(old["g"]): old for _, old in last.iterrows()}
+        rows = [one(pdf, k, g, before.get(g)) for outcome, g in open_ if outcome == k and g % SHARES == share]
+        return pd.DataFrame([row for row in rows if row], columns=names)
+
+    def one(pdf: pd.DataFrame, k: int, g: int, old: pd.Series | None) -> tuple | None:
+        width = int(pdf["width"].iloc[0])
+        train, test = pdf[pdf["fold"] != g], pdf[pdf["fold"] == g]
+        if train.empty or (g != ALL and test.empty):
+            return None
+        (first, end), cols = open_[k, g], candidates[k, g]
+        grid = grids[k][first:end]
+        own = np.concatenate(([0], np.searchsorted(gathered[k], cols) + 1, [width - 1]))
+        stacked = lambda part: np.vstack([unpacked(z, width)[:, own] for z in part["z"]])
+        n, mean, factor = centred(stacked(train))
+        factor, target = factor[:, :-1] / np.sqrt(n), factor[:, -1] / np.sqrt(n)
+        sd = np.sqrt((factor * factor).sum(axis=0))
+        usable = sd > 1e-12 * np.abs(mean[:-1])
+        sd = np.where(usable, sd, 1.0)
+        factor = np.where(usable, factor / sd, 0.0)
+        start_lambda, start_cols, start = None, [], []
+        if first:
+            done = first - int(old["first"])  # penalties of the last round that are final
+            if done:
+                b = np.frombuffer(old["b"]).reshape(len(old["cols"]), -1)[:, done - 1]
+                start_lambda, start_cols, start = float(old["lambdas"][done - 1]), np.asarray(old["cols"])[b != 0], b[b != 0]
+            else:
+                start_lambda, start_cols, start = float(old["start_lambda"]), np.asarray(old["start_cols"]), np.asarray(old["start"])
+        begin = None
+        if start_lambda is not None:
+            at = np.zeros(len(cols))
+            at[np.searchsorted(cols, start_cols)] = start
+            begin = (start_lambda, at * sd)
+        beta, exact = solvers.lasso_path(factor.T @ factor, factor.T @ target, usable, grid, start=begin)
+        b = np.where(usable, beta / sd, 0.0).T
+        intercepts = mean[-1] - mean[:-1] @ b
+        errors = lambda part: (stacked(part) @ np.vstack([-intercepts, -b, np.ones(len(grid))])) ** 2
+        sse = errors(test).sum(axis=0) if g != ALL else None
+        n_test = int(round(sum((unpacked(z, width)[:, 0] ** 2).sum() for z in test["z"])))
+        mse = errors(train).sum(axis=0) / n if g == ALL else None
+        return k, g, first, grid, cols, packed(b), intercepts, sse, n_test, mse, n, exact, start_lambda, start_cols, start
+
+    shares = sorted({(k, g % SHARES) for k, g in open_})
+    tasks = factors.sparkSession.createDataFrame(shares, "k int, share int")
+    left = factors.join(F.broadcast(tasks), "k").repartition(len(shares), "k", "share")
+    right = before.withColumn("share", F.pmod("g", F.lit(SHARES))).repartition(len(shares), "k", "share")
+    solved = left.groupBy("k", "share").cogroup(right.groupBy("k", "share")).applyInPandas(solve, SOLVED)
+    return _persist(solved, "paths")
+
+
+def violations(
+    tiles: DataFrame, chosen: DataFrame, solved: DataFrame, spread: DataFrame, gathered: dict[int, np.ndarray], largest: dict[tuple[int, int], float], chunks: int, blocks: int, width: int, batches: int
+) -> DataFrame:
+    """(k, g, step, j, score): predictors that break the optimality conditions of a problem, or nearly.
+
+    ``score`` is the largest gradient relative to its penalty.  ``step`` is the first penalty
+    that any predictor of the same block violates, or ``NEVER``.  From ``largest`` up, all is zero and optimal.
     """
-    m, p = X.shape
-    rows = np.where(w > 0)[0]
-    n = len(rows)
-    L = len(lambdas)
-    order = np.argsort(-lambdas, kind="stable")
-    grid = lambdas[order]
-    yc = np.zeros(m)
-    yc[rows] = y[rows] - y[rows].mean()
-    c = np.where(usable, (X.T @ yc) / (n * sd), 0.0)
-    score = np.where(usable, np.abs(c), -1.0)
-    k0 = min(int(usable.sum()), first if first is not None else max(2 * n + 50, 200))
-    S = np.sort(np.argsort(-score)[:k0])
-    betas = np.zeros((L, p))
-    conv = np.ones(L, dtype=bool)
-    done = 0  # grid[:done] are verified
-    start = None
-    while done < L:  # every round verifies a penalty or adds a candidate
-        XS = (X[np.ix_(rows, S)] - mu[S]) / sd[S]
-        R = XS.T @ XS / n
-        st = None if start is None else (start[0], start[1][S])
-        bS, cv = solvers.lasso_path(R, c[S], usable[S], grid[done:], start=st)
-        inS = np.zeros(p, dtype=bool)
-        inS[S] = True
-        live = np.where(np.any(bS != 0, axis=1))[0]
-        G = np.repeat(c[:, None], L - done, axis=1)
-        if live.size:
-            V = np.zeros((m, live.size))
-            V[rows] = XS @ bS[live].T
-            G[:, live] -= (X.T @ V) / (n * sd[:, None])
-        viol = (np.abs(G) > grid[done:][None, :] * (1 + 1e-9) + 1e-12) & (usable & ~inS)[:, None]
-        bad = np.where(viol.any(axis=0))[0]
-        upto = bad[0] if bad.size else L - done
-        for i in range(upto):
-            full = np.zeros(p)
-            full[S] = bS[i]
-            betas[order[done + i]] = full
-            conv[order[done + i]] = cv[i]
-        if upto > 0:
-            start = (grid[done + upto - 1], betas[order[done + upto - 1]])
-        done += upto
-        if done == L:
-            break
-        # add the worst violators (violations at later penalties are likely entrants
-        # too, so they join now), at most about the row count per round
-        excess = np.max(np.where(viol[:, upto:], np.abs(G[:, upto:]) / grid[done:][None, :], 0.0), axis=1)
-        worst = np.argsort(-excess)[: max(2 * n, 100)]
-        S = np.union1d(S, worst[excess[worst] > 0])
-    return betas, conv
-
-
-def _sparse_predict(X, rows, B, intercepts):
-    """X[rows] @ B' + intercepts, touching only columns that are non-zero somewhere."""
-    U = np.where(np.any(B != 0, axis=0))[0]
-    if U.size == 0:
-        return np.repeat(intercepts[None, :], len(rows), axis=0)
-    return X[np.ix_(rows, U)] @ B[:, U].T + intercepts[None, :]
-
-
-def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes: list[str], impute: bool = False, rows: DataFrame | None = None, means: DataFrame | None = None) -> FitResult:
+    models = solved.groupBy("k").agg(F.collect_list(F.struct("g", "first", "lambdas", "cols", "b", "intercepts")).alias("models"))
+
+    def residuals(frames):
+        """Residuals of each problem's rows divided by rows and penalty, one column for each penalty."""
+        for pdf in frames:
+            for row in pdf.itertuples():
+                fold, y = np.frombuffer(row.fold), np.frombuffer(row.y)
+                x, scored = np.frombuffer(row.x).reshape(len(y), -1), ~np.isnan(y)
+                for m in row.models:
+                    lam = np.asarray(m["lambdas"])
+                    check = np.flatnonzero((lam < largest[row.k, m["g"]]) & (lam > 0))
+                    if len(check):
+                        b = np.frombuffer(m["b"]).reshape(len(m["cols"]), -1)[:, check]
+                        live = np.any(b != 0, axis=1)
+                        at = np.searchsorted(gathered[row.k], np.asarray(m["cols"])[live])
+                        error = np.nan_to_num(y)[:, None] - np.asarray(m["intercepts"])[check] - x[:, at] @ b[live]
+                        error[~scored | (fold == m["g"])] = 0.0
+                        yield pd.DataFrame({"k": [row.k], "r": [row.r], "g": [m["g"]], "steps": [m["first"] + check], "cols": [m["cols"]], "e": [packed(error / lam[check])]})
+
+    def judge(row, gradient: np.ndarray) -> pd.DataFrame:
+        """Violations of one problem in one block, from its predictors' products with the residuals."""
+        bound = np.frombuffer(row.sd) * row.n
+        np.abs(gradient, out=gradient)
+        most = np.divide(gradient.max(axis=0), bound, out=np.zeros(len(bound)), where=bound > 0)
+        own = np.asarray(row.cols)
+        most[own[own // width == row.c] - row.c * width] = 0.0
+        bad, near = np.flatnonzero(most > 1 + 1e-9), np.flatnonzero(most > NEAR)
+        broken = np.asarray(row.steps)[(gradient[:, bad] > bound[bad] * (1 + 1e-9)).any(axis=1)]
+        near = near[np.argsort(-most[near], kind="stable")][:MOST_NEW]
+        return pd.DataFrame({"k": row.k, "g": row.g, "step": int(min(broken, default=NEVER)), "j": row.c * width + near, "score": most[near]})
+
+    found, about = "k int, g int, step int, j int, score double", "k int, g int, steps array<int>, cols array<int>, e binary"
+    whole = chunks == 1  # a tile then holds all rows of its predictors
+
+    def multiply(tile: pd.DataFrame, problems: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for row in problems.itertuples():
+            x, fold, _ = _values(next(tile.itertuples()), row.k)
+            gradient = np.frombuffer(row.e).reshape(len(fold), -1).T @ x
+            out.append(judge(row, gradient) if whole else pd.DataFrame([row._replace(e=packed(gradient))]).drop(columns=["Index", "r", "batch"]))
+        out = [part for part in out if len(part)]
+        return pd.concat(out) if out else pd.DataFrame({name: [] for name in (["k", "g", "step", "j", "score"] if whole else problems.columns.drop(["r", "batch"]))})
+
+    def total(pdf: pd.DataFrame) -> pd.DataFrame:
+        row = next(pdf.itertuples())
+        return judge(row, sum(np.frombuffer(e) for e in pdf["e"]).reshape(len(row.steps), -1))
+
+    left = chosen.join(models, "k").mapInPandas(residuals, f"r int, {about}")
+    block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    right = left.withColumns({"c": block, "batch": F.pmod(F.col("k") * 31 + F.col("g"), F.lit(batches))}).join(spread.drop("corr"), ["k", "g", "c"])
+    keys, tasks = ["r", "c", "batch"], chunks * blocks * batches
+    copies = tiles.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+    pairs = copies.repartition(tasks, *keys).groupBy(*keys).cogroup(right.repartition(tasks, *keys).groupBy(*keys))
+    if whole:
+        return pairs.applyInPandas(multiply, found)
+    parts = pairs.applyInPandas(multiply, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in right.schema if f.name not in ("r", "batch")))
+    return parts.groupBy("k", "g", "c").applyInPandas(total, found)
+
+
+def final_rows(solved: DataFrame, until: dict[tuple[int, int], int], names: list[str]) -> DataFrame:
+    """Rows of ``FIT_SCHEMA`` of all penalties below ``until``."""
+
+    def run(frames):
+        for pdf in frames:
+            out = []
+            for s in pdf.itertuples():
+                b = np.frombuffer(s.b).reshape(len(s.cols), -1)
+                for i in range(until[s.k, s.g] - s.first):
+                    head = (names[s.k], s.g, s.first + i + 1, s.lambdas[i])
+                    if not s.exact[i]:
+                        raise ArithmeticError(f"{names[s.k]}, fold {s.g}: no exact solution at penalty {s.lambdas[i]}")
+                    if s.g == ALL:
+                        live = np.flatnonzero(b[:, i])
+                        out.append((*head, None, None, s.intercepts[i], np.asarray(s.cols)[live], b[live, i], s.mse[i], s.n_train, True))
+                    else:
+                        out.append((*head, s.sse[i], s.n_test, None, None, None, None, None, True))
+            yield pd.DataFrame(out, columns=FIT_SCHEMA.fieldNames())
+
+    return solved.mapInPandas(run, FIT_SCHEMA)
+
+
+def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes: list[str], impute: bool = False, rows: DataFrame | None = None) -> FitResult:
+    """Fit every outcome's lasso path and, with ``spec.cv``, those of each fold's complement."""
     if spec.method != "lasso":
         raise ValueError("the wide route fits the lasso only")
-    p, q = design.p, len(all_outcomes)
-    wanted = [all_outcomes.index(o) for o in outcomes]
-    base_rows = (rows if rows is not None else design.training()).select("id", "fold", "scores", "features", "n_null")
-    if not impute:
-        base_rows = base_rows.filter(F.col("n_null") == 0)
-    n_rows = base_rows.count()
-    if n_rows * p * 8 * 3 > MAX_GROUP_BYTES:
-        raise MemoryError(
-            f"wide design of {n_rows} rows x {p} predictors exceeds the per-group budget of {MAX_GROUP_BYTES} bytes"
-        )
-    means_bc = None
-    if impute:
-        means = means if means is not None else impute_means(base_rows, q, p)
-        # Imputation values are model parameters, bounded by outcomes x predictors.
-        table = {int(r["k"]): np.array([np.nan if v is None else v for v in r["means"]], dtype=float) for r in means.collect()}
-        means_bc = base_rows.sparkSession.sparkContext.broadcast(table)
-    fold_groups = list(range(-1, spec.n_folds if spec.cv else 0))
-    # Outcomes are split into batches so that there are about two groups per core;
-    # every (fold group, batch) task receives the rows once.
-    cores = base_rows.sparkSession.sparkContext.defaultParallelism
-    n_batches = max(1, min(len(wanted), -(-2 * cores // len(fold_groups))))
-    batches = [wanted[b::n_batches] for b in range(n_batches)]
-    pairs = F.array(*[F.struct(F.lit(g).alias("grp"), F.lit(b).alias("batch")) for g in fold_groups for b in range(n_batches)])
-    replicated = base_rows.withColumn("_g", F.explode(pairs)).select("*", "_g.grp", "_g.batch").drop("_g")
-    names = list(all_outcomes)
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        grp = int(pdf["grp"].iloc[0])
-        batch = batches[int(pdf["batch"].iloc[0])]
-        X = np.stack([np.asarray(v, dtype=float) for v in pdf["features"]]) if len(pdf) else np.zeros((0, p))
-        Y = np.array([[np.nan if v is None else v for v in s] for s in pdf["scores"]], dtype=float).reshape(len(pdf), q)
-        fold = pdf["fold"].to_numpy()
-        X2 = None if impute else X * X
-        out = []
-        for k in batch:
-            has_y = ~np.isnan(Y[:, k])
-            Xk, X2k = X, X2
-            if impute:
-                mk = means_bc.value.get(k, np.full(p, np.nan))
-                Xk = np.where(np.isnan(X), mk[None, :], X)
-                has_y = has_y & ~np.isnan(Xk).any(axis=1)
-                Xk = np.where(np.isnan(Xk), 0.0, Xk)
-                X2k = Xk * Xk
-            train = has_y if grp == -1 else has_y & (fold != grp)
-            test = np.zeros_like(has_y) if grp == -1 else has_y & (fold == grp)
-            n = int(train.sum())
-            if n == 0 or (grp >= 0 and test.sum() == 0):
-                continue
-            yk = np.where(has_y, Y[:, k], 0.0)
-            if spec.lambdas is not None:
-                grid = np.asarray(spec.lambdas, dtype=float)
-            elif spec.grid == "fixed":
-                grid = solvers.fixed_grid(spec.steps)
-            else:
-                # the automatic grid comes from all of the outcome's rows, in every group
-                wa = has_y.astype(float)
-                mu_a, sd_a, use_a = column_stats(Xk, X2k, wa)
-                ya = np.where(has_y, yk - yk[has_y].mean(), 0.0)
-                ca = np.where(use_a, (Xk.T @ ya) / (has_y.sum() * sd_a), 0.0)
-                ratio = 1e-4 if has_y.sum() > p else 1e-2
-                grid = solvers.log_grid(solvers.lasso_lambda_max(ca, use_a, spec.alpha), ratio, spec.steps)
-            wt = train.astype(float)
-            mu, sd, usable = column_stats(Xk, X2k, wt)
-            betas, conv = lasso_path_dense(Xk, wt, yk, grid, mu, sd, usable)
-            if not conv.all():
-                raise ArithmeticError(f"{names[k]}, fold {grp}: no exact solution at penalties {grid[~conv].tolist()}")
-            B = np.where(usable[None, :], betas / sd[None, :], 0.0)
-            ym = yk[train].mean()
-            intercepts = ym - B @ mu
-            if grp == -1:
-                rows = np.where(train)[0]
-                fitted = _sparse_predict(Xk, rows, B, intercepts)
-                sse = ((yk[rows][:, None] - fitted) ** 2).sum(axis=0)
-                for s in range(len(grid)):
-                    nz = np.nonzero(B[s])[0]
-                    out.append((names[k], -1, s + 1, float(grid[s]), None, None, float(intercepts[s]), nz.astype(np.int32).tolist(), B[s, nz].tolist(), float(sse[s] / n), n, bool(conv[s])))
-            else:
-                rows = np.where(test)[0]
-                pred = _sparse_predict(Xk, rows, B, intercepts)
-                sse = ((yk[rows][:, None] - pred) ** 2).sum(axis=0)
-                for s in range(len(grid)):
-                    out.append((names[k], grp, s + 1, float(grid[s]), float(sse[s]), int(test.sum()), None, None, None, None, None, bool(conv[s])))
-        return pd.DataFrame(out, columns=FIT_SCHEMA.fieldNames())
-
-    n_groups = len(fold_groups) * n_batches
-    solved = replicated.repartition(n_groups, "grp", "batch").groupBy("grp", "batch").applyInPandas(solve, FIT_SCHEMA)
-    return FitResult(_persist(solved), design.terms, list(outcomes))
+    p, wanted = design.p, [all_outcomes.index(o) for o in outcomes]
+    rows = rows if rows is not None else stored_rows(design.training())
+    rows = rows if impute else rows.filter(F.col("n_null") == 0)
+    n = rows.count()
+    session = rows.sparkSession
+    if not n:
+        return FitResult(session.createDataFrame([], FIT_SCHEMA), design.terms, list(outcomes))
+    chunks = -(-n // CHUNK_ROWS)
+    width = int(np.clip(TILE_VALUES // min(n, CHUNK_ROWS), 512, 8192))
+    blocks, cores = -(-p // width), session.sparkContext.defaultParallelism
+    groups = [ALL, *range(spec.n_folds if spec.cv else 0)]
+    tiles = make_tiles(rows, p, chunks, width)
+    tiles = with_means(tiles) if impute else tiles
+    spread = deviations(tiles, wanted, groups, spec.n_folds)
+
+    new = min(max(2 * n + 50, 200), MOST_NEW)
+
+    def scores(frames):
+        for pdf in frames:
+            for row in pdf.itertuples():
+                corr = np.abs(np.frombuffer(row.corr))
+                top = np.argsort(-corr, kind="stable")[:new]
+                yield pd.DataFrame({"k": row.k, "g": row.g, "j": row.c * width + top, "score": corr[top], "n": row.n})
+
+    screened = _persist(spread.mapInPandas(scores, "k int, g int, j int, score double, n long"), "screened")
+    tops = screened.groupBy("k", "g").agg(F.max("score").alias("top"), F.max("n").alias("n")).collect()
+    largest = {(r["k"], r["g"]): r["top"] for r in tops}
+
+    def grid(row) -> np.ndarray:
+        if spec.lambdas is not None:
+            return np.asarray(spec.lambdas, dtype=float)
+        return solvers.fixed_grid(spec.steps) if spec.grid == "fixed" else solvers.log_grid(row["top"], 1e-4 if row["n"] > p else 1e-2, spec.steps)
+
+    grids = {r["k"]: grid(r) for r in tops if r["g"] == ALL}
+    candidates = _strongest(screened, new)
+    done = dict.fromkeys(candidates, 0)
+    solved, final = session.createDataFrame([], SOLVED), []
+    while done:  # every round settles a penalty or adds a candidate
+        # penalties from the largest correlation up need no work, as nothing enters there
+        idle = {key: int((grids[key[0]] >= largest[key]).sum()) for key in done}
+        open_ = {key: (first, min(max(first, idle[key]) + AHEAD, len(grids[key[0]]))) for key, first in done.items()}
+        gathered = {k: reduce(np.union1d, [candidates[key] for key in open_ if key[0] == k]) for k, _ in open_}
+        chosen = gather(tiles, gathered, width)
+        solved = solve_paths(fold_factors(chosen, chunks), solved, open_, gathered, candidates, grids)
+        size = min(n, CHUNK_ROWS) * 8 * AHEAD * len(open_)
+        batches = max(-(-size // PRODUCT_BYTES), -(-3 * cores // (chunks * blocks)))
+        broken = _persist(violations(tiles, chosen, solved, spread, gathered, largest, chunks, blocks, width, batches), "violations")
+        stops = {(r["k"], r["g"]): r["step"] for r in broken.groupBy("k", "g").agg(F.min("step").alias("step")).collect()}
+        until = {key: min(end, stops.get(key, NEVER)) for key, (_, end) in open_.items()}
+        final.append(final_rows(solved, until, list(all_outcomes)))
+        done = {key: step for key, step in until.items() if step < len(grids[key[0]])}
+        for key, j in _strongest(broken, new).items():
+            candidates[key] = np.union1d(candidates[key], j)
+    return FitResult(_persist(reduce(DataFrame.unionByName, final)), design.terms, list(outcomes))

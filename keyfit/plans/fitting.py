@@ -94,10 +94,6 @@ def grid_for(spec: PathSpec, c_all: np.ndarray, usable: np.ndarray, n: float, p:
 
 
 def solve_standardized(spec: PathSpec, R, c, usable, grid, var_y):
-    if spec.method == "ols":
-        Ru = np.where(usable[:, None] & usable[None, :], R, 0.0)
-        b = solvers.ols_pivoted(Ru, c)
-        return np.tile(b, (len(grid), 1)), np.ones(len(grid), dtype=bool)
     if spec.method == "lasso":
         betas, conv = solvers.lasso_path(R, c, usable, grid)
     else:
@@ -112,9 +108,8 @@ def _fit_rows(outcome, grid, betas_std, sd, mom, total, shift, p, conv):
     for s in range(len(grid)):
         b = betas_std[s] / sd
         b[betas_std[s] == 0] = 0.0
-        fit_b = np.where(np.isnan(b), 0.0, b)
-        intercept = float(mom.mean_y[0] - mom.mean_x @ fit_b)
-        sse = held_out_sse(total, shift, p, intercept, fit_b)
+        intercept = float(mom.mean_y[0] - mom.mean_x @ b)
+        sse = held_out_sse(total, shift, p, intercept, b)
         nz = np.nonzero(b)[0]
         rows.append((outcome, -1, s + 1, float(grid[s]), None, None, intercept, nz.astype(np.int32).tolist(), b[nz].tolist(), max(sse, 0.0) / total.n, int(round(total.n)), bool(conv[s])))
     return rows
@@ -139,7 +134,7 @@ def _solve_outcome(spec: PathSpec, name: str, folds: dict, shift, p: int):
         train = total - test
         if train.n <= 0:
             continue
-        mf = train.to_moments(p, shift)
+        mf = train.to_moments(p, shift, mom.size)
         Rf, cf, sdf, uf, vyf = solvers.standardize(mf)
         bf, cvf = solve_standardized(spec, Rf, cf, uf, grid, vyf)
         for s in range(len(grid)):
@@ -247,7 +242,7 @@ def select_lambda(curve: DataFrame) -> DataFrame:
     )
 
 
-def _persist(df: DataFrame, name: str = "fit") -> DataFrame:
+def stored(df: DataFrame, name: str = "fit") -> DataFrame:
     """Compute once and cut lineage: write a table in the shared checkpoint folder.
 
     Every later view (curves, selection, coefficients, predictions) reads the
@@ -261,31 +256,30 @@ def _persist(df: DataFrame, name: str = "fit") -> DataFrame:
 
 def stored_rows(rows: DataFrame) -> DataFrame:
     """Design rows written once, so that the passes of a fit don't repeat joins and cleaning."""
-    return spread(_persist(rows.select("id", "fold", "scores", "features", "n_null"), "design"))
+    return spread(stored(rows.select("id", "fold", "scores", "features", "n_null"), "design"))
 
 
 # --- tall route ------------------------------------------------------------------------
 
 
 def impute_means(rows: DataFrame, q: int, p: int) -> DataFrame:
-    """(k, means array<double>) per outcome index: mean of each predictor over rows with score k."""
+    """(k, means array<double>) per outcome index: mean of each predictor over rows with score k.
+
+    All rows are summed once; the few that lack a score are then taken away from its sums.
+    """
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
 
-    per = rows.select(F.posexplode("scores").alias("k", "y"), "features").filter(F.col("y").isNotNull())
-    vals = per.select(
-        "k",
-        array_to_vector(F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))).alias("sx"),
-        array_to_vector(F.transform("features", lambda x: F.when(x.isNull(), 0.0).otherwise(1.0))).alias("nx"),
-    )
-    sums = vals.groupBy("k").agg(
-        Summarizer.metrics("sum").summary(F.col("sx")).alias("s1"),
-        Summarizer.metrics("sum").summary(F.col("nx")).alias("s2"),
-    )
-    return sums.select(
-        "k",
-        F.zip_with(vector_to_array(F.col("s1.sum")), vector_to_array(F.col("s2.sum")), lambda a, b: F.when(b > 0, a / b)).alias("means"),
-    )
+    values = array_to_vector(F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))).alias("x")
+    present = array_to_vector(F.transform("features", lambda x: x.isNotNull().cast("double"))).alias("n")
+    total = lambda c: vector_to_array(Summarizer.metrics("sum").summary(F.col(c))["sum"]).alias(c)
+    every = F.explode(F.sequence(F.lit(0), F.lit(q - 1))).alias("k")
+    whole = rows.select(values, present).agg(total("x"), total("n")).select(every, "x", "n")
+    lacking = rows.select(F.posexplode("scores").alias("k", "y"), "features").filter("y is null").select("k", values, present)
+    less = lacking.groupBy("k").agg(total("x"), total("n")).select("k", F.col("x").alias("less_x"), F.col("n").alias("less_n"))
+    none = F.array_repeat(F.lit(0.0), p)
+    rest = lambda c: F.zip_with(c, F.coalesce(f"less_{c}", none), lambda a, b: a - b)
+    return whole.join(less, "k", "left").select("k", F.zip_with(rest("x"), rest("n"), lambda a, b: F.when(b > 0, a / b)).alias("means"))
 
 
 def fill_with(features: Column, means: Column) -> Column:
@@ -341,7 +335,7 @@ def tall_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
         return pd.DataFrame(rows_out, columns=FIT_SCHEMA.fieldNames())
 
     solved = stacked.repartition(max(1, len(wanted)), "k").groupBy("k").applyInPandas(solve, FIT_SCHEMA)
-    return FitResult(_persist(solved), design.terms, list(outcomes))
+    return FitResult(stored(solved), design.terms, list(outcomes))
 
 
 def fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes: list[str], impute: bool = False, rows: DataFrame | None = None, means: DataFrame | None = None) -> FitResult:

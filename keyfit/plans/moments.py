@@ -255,8 +255,8 @@ class KeyedMoments:
     def __sub__(self, other: "KeyedMoments") -> "KeyedMoments":
         return KeyedMoments(self.n - other.n, self.sz - other.sz, self.szz - other.szz)
 
-    def to_moments(self, p: int, shift: np.ndarray) -> Moments:
-        return Moments.from_sums(self.n, self.sz, self.szz, p, shift)
+    def to_moments(self, p: int, shift: np.ndarray, size: np.ndarray | None = None) -> Moments:
+        return Moments.from_sums(self.n, self.sz, self.szz, p, shift, size)
 
     def select(self, cols: np.ndarray) -> "KeyedMoments":
         """Restrict z to the given columns (e.g. x and one response)."""

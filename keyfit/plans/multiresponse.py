@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from ..operators.cohorts import N_FOLDS
 from . import solvers
 from .design import Study
-from .fitting import _persist, predict_wide, select_lambda, stored_rows
+from .fitting import stored, predict_wide, select_lambda, stored_rows
 from .moments import KeyedMoments, keyed_moments, sample_shift, unpack
 
 MR_SCHEMA = T.StructType(
@@ -78,7 +78,7 @@ def fit_multi_response(study: Study, steps: int = 100, n_folds: int = N_FOLDS):
             if grp not in folds:
                 return pd.DataFrame([], columns=MR_SCHEMA.fieldNames())
             test = folds[grp]
-            fit_m = (total - test).to_moments(p, shift)
+            fit_m = (total - test).to_moments(p, shift, m_all.size)
             Rf, _, sdf, uf, _ = solvers.standardize(fit_m)
             Cf = np.where(uf[:, None], fit_m.xy / sdf[:, None], 0.0)
         Bs, conv = solvers.group_lasso_path(Rf, Cf, uf, grid)
@@ -95,7 +95,7 @@ def fit_multi_response(study: Study, steps: int = 100, n_folds: int = N_FOLDS):
         return pd.DataFrame(out, columns=MR_SCHEMA.fieldNames())
 
     solved = replicated.repartition(n_folds + 1, "grp").groupBy("grp").applyInPandas(solve, MR_SCHEMA)
-    return _persist(solved, "multi-response"), d
+    return stored(solved, "multi-response"), d
 
 
 def _curve(raw: DataFrame) -> DataFrame:
@@ -114,14 +114,30 @@ def multi_response_cv(spark: SparkSession, root: str) -> DataFrame:
     return _curve(raw)
 
 
+def _best(raw: DataFrame) -> DataFrame:
+    """The step of the joint fit with the lowest CV error."""
+    curve = _curve(raw).select("*", F.lit("joint").alias("outcome"), F.lit(0).alias("n_train"))
+    return select_lambda(curve).select(F.col("step_min").alias("step"))
+
+
+def multi_response_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """(term, o1..o18): intercepts and the predictors with a coefficient for some score, at lambda_min."""
+    st = Study(spark, root)
+    raw, d = fit_multi_response(st)
+    q = len(st.outcomes)
+    names = F.array(F.lit("(Intercept)"), *[F.lit(t) for t in d.terms])
+    model = raw.filter(F.col("fold") == -1).join(_best(raw), "step").select(F.posexplode(names).alias("i", "term"), "coefs")
+    terms = model.select("i", "term", F.slice("coefs", F.col("i") * q + 1, F.lit(q)).alias("b"))
+    used = terms.filter((F.col("i") == 0) | F.exists("b", lambda x: x != 0))
+    return used.select("term", *[F.get("b", F.lit(k)).alias(o) for k, o in enumerate(st.outcomes)])
+
+
 def multi_response_predict(spark: SparkSession, root: str) -> DataFrame:
     """Predict all scores of the scoring subjects from the joint fit at its lambda_min."""
     st = Study(spark, root)
     raw, d = fit_multi_response(st)
     p, q = d.p, len(st.outcomes)
-    curve = _curve(raw).withColumn("outcome", F.lit("joint"))
-    best = select_lambda(curve.withColumn("n_train", F.lit(0))).select(F.col("step_min").alias("step"))
-    model = raw.filter(F.col("fold") == -1).join(best, "step").select("coefs")
+    model = raw.filter(F.col("fold") == -1).join(_best(raw), "step").select("coefs")
     # one (outcome, intercept, idx, val) row per outcome, from the packed joint model
     idx = F.sequence(F.lit(0), F.lit(p - 1))
     per_outcome = model.select(F.explode(F.sequence(F.lit(0), F.lit(q - 1))).alias("k"), "coefs").select(

@@ -18,8 +18,10 @@ from ..operators import cohorts as C
 from ..operators import quality as Q
 from ..sources import sinks
 from ..sources.tables import OUTCOMES
+from . import solvers
 from .design import FEATURE_SETS, Design, Study
-from .fitting import FitResult, PathSpec, fill_with, fit, impute_means, predict_wide, sparse_dot, stored_rows
+from .factors import ols
+from .fitting import FitResult, PathSpec, fill_with, fit, impute_means, predict_wide, sparse_dot, stored, stored_rows
 
 log = logging.getLogger(__name__)
 
@@ -75,9 +77,8 @@ def lasso_fit(spark: SparkSession, root: str, outcome: str = "o1", lam: float =
 def ols_fit(spark: SparkSession, root: str, outcome: str = "o1") -> DataFrame:
     """Least squares of one score on the base design; dependent columns get a null coefficient."""
     st = _study(spark, root)
-    d, res = _fit(st, "base", PathSpec(method="ols", lambdas=(0.0,), cv=False), [outcome])
-    long = res.long_coefficients(res.path(), keep_zero=True)
-    return long.select("term", F.when(F.isnan("coef"), F.lit(None).cast("double")).otherwise(F.col("coef")).alias("coef"))
+    d = st.design("base")
+    return ols(d.training().filter(F.col("n_null") == 0), d.terms, st.outcomes.index(outcome))
 
 
 # --- grids and paths ---------------------------------------------------------------------
@@ -290,6 +291,41 @@ def predict_outcomes_cumulative(spark: SparkSession, root: str) -> DataFrame:
     return predict_outcomes(spark, root, "cumulative")
 
 
+def predict_outcomes_given_range(spark: SparkSession, root: str, high: float = 2.0, low: float = -2.0) -> DataFrame:
+    """Predict all scores with penalties from 10^high down to 10^low, on the base and extended sets.
+
+    Each set's predictions are written as a numbered CSV; the total CV errors are reported.
+    """
+    st = _study(spark, root, validate=True)
+    spec = PathSpec(lambdas=tuple(solvers.fixed_grid(100, high, low).tolist()))
+    parts, lines = [], []
+    for feature_set in ("base", "extended"):
+        d, res = _fit(st, feature_set, spec)
+        pred = _predictions(d, res, st.outcomes)
+        sinks.write_numbered_csv(pred, sinks.output_path(spark, f"given_range_{feature_set}.csv"), "id")
+        lines.append(_total_line(feature_set, res.selection()))
+        parts.append(pred.select(F.lit(feature_set).alias("feature_set"), "*"))
+    report(spark, "total_cv_error_given_range", lines)
+    return parts[0].unionByName(parts[1])
+
+
+def predict_outcomes_ridge(spark: SparkSession, root: str) -> DataFrame:
+    """Predict all scores with one cross-validated ridge each, on the base set; write the CSV.
+
+    The report puts each score's lowest CV error beside that of its lasso.
+    """
+    st = _study(spark, root, validate=True)
+    d = st.design("base")
+    rows = stored_rows(d.training())
+    ridge, lasso = (fit(d, spec, st.outcomes, st.outcomes, rows=rows) for spec in (AUTO_RIDGE, FIXED))
+    errors = ridge.selection().select("outcome", F.col("cvm_min").alias("ridge")).join(lasso.selection().select("outcome", F.col("cvm_min").alias("lasso")), "outcome").collect()
+    lines = [f"{r['outcome']}: ridge {r['ridge']}, lasso {r['lasso']}" for r in errors]
+    report(spark, "ridge_cv_errors", [*lines, f"total: ridge {sum(r['ridge'] for r in errors)}, lasso {sum(r['lasso'] for r in errors)}"])
+    path = sinks.output_path(spark, "output_ridge.csv")
+    sinks.write_csv(_predictions(d, ridge, st.outcomes), path)
+    return sinks.read_csv(spark, path, "id bigint, " + ", ".join(f"{o} double" for o in st.outcomes))
+
+
 def _per_set(spark: SparkSession, root: str):
     st = _study(spark, root)
     for fs in FEATURE_SETS:
@@ -463,6 +499,40 @@ def holdout_validation_all_outcomes(spark: SparkSession, root: str) -> DataFrame
     return holdout(spark, root, list(OUTCOMES)).select("outcome", "id", "predicted", "actual")
 
 
+def holdout_by_feature_set(spark: SparkSession, root: str) -> DataFrame:
+    """Each score's error on withheld subjects per feature set, tuned and fitted on the others.
+
+    ``mse_common`` is the error on the subjects that every set has: the cumulative set's.
+    Without test rows, or with fitting rows in a single fold, an error is null.
+    """
+    st = _study(spark, root)
+    scored = F.posexplode(F.arrays_zip("scores", "predicted")).alias("k", "pair")
+    counts, errors = [], []
+    for feature_set in FEATURE_SETS:
+        d = st.design(feature_set)
+        rows = stored_rows(d.training()).filter("n_null = 0").withColumn("split", C.split_of(F.col("id")))
+        res = fit(d, FIXED, st.outcomes, st.outcomes, rows=rows.filter("split = 'training'"))
+        best = res.coefficients_at(res.selection().select("outcome", "step_min"), "step_min").select("outcome", "intercept", "idx", "val")
+        test = rows.filter("split = 'testing'")
+        predicted = predict_wide(best, test, st.outcomes, d.p).select("id", F.array(*st.outcomes).alias("predicted"))
+        name = F.lit(feature_set).alias("feature_set")
+        pairs = test.select("id", "scores").join(predicted, "id").select("id", scored).filter("pair.scores is not null")
+        errors.append(pairs.select(name, "id", "k", F.expr("power(pair.scores - pair.predicted, 2)").alias("error")))
+        fitting = rows.filter("split = 'training'").select(F.posexplode("scores").alias("k", "y")).filter("y is not null")
+        counts.append(fitting.groupBy("k").agg(F.count("*").alias("n_fit")).select(name, "k", "n_fit"))
+    found = stored(reduce(DataFrame.unionByName, errors), "holdout")
+    common = found.filter(F.col("feature_set") == "cumulative").select("id", "k", F.lit(True).alias("common"))
+    mean = found.join(common, ["id", "k"], "left").groupBy("feature_set", "k").agg(
+        F.count("*").alias("n_test"), F.avg("error").alias("mse"), F.avg(F.when(F.col("common"), F.col("error"))).alias("mse_common")
+    )
+    every = spark.createDataFrame([(s, k, o) for s in FEATURE_SETS for k, o in enumerate(st.outcomes)], "feature_set string, k int, outcome string")
+    out = every.join(reduce(DataFrame.unionByName, counts), ["feature_set", "k"], "left").join(mean, ["feature_set", "k"], "left")
+    out = stored(out.select("feature_set", "outcome", F.coalesce("n_fit", F.lit(0)).alias("n_fit"), F.coalesce("n_test", F.lit(0)).alias("n_test"), "mse", "mse_common"), "holdout")
+    sums = out.groupBy("feature_set").agg(F.sum("mse").alias("mse")).collect()
+    report(spark, "holdout_by_feature_set", [f"{r['feature_set']}: sum of holdout errors {r['mse']}" for r in sums])
+    return out
+
+
 def mean_squared_error(spark: SparkSession, root: str) -> DataFrame:
     """MSE of the first score's holdout predictions against the withheld scores."""
     pairs = holdout_validation(spark, root).filter(F.col("predicted").isNotNull() & F.col("actual").isNotNull())

@@ -11,7 +11,6 @@ Objectives (``beta`` on the standardized scale, ``b = beta / sd``):
 * lasso:  1/2 beta'R beta - c'beta + lam * |beta|_1
 * ridge:  1/2 beta'R beta - c'beta + lam / (2 sd_y) * |beta|^2
 * multi-response lasso:  sum over responses, penalty lam * sum_j |B_j|_2
-* least squares with pivoting in column order for dependent columns.
 
 The lasso follows its exact piecewise-linear solution path (homotopy) from the
 largest useful penalty down, with the inverse of the active block updated one
@@ -24,12 +23,6 @@ from __future__ import annotations
 
 import numpy as np
 
-
-
-def soft(z, lam):
-    return np.sign(z) * np.maximum(np.abs(z) - lam, 0.0)
-
-
 # --- moments -------------------------------------------------------------------------
 
 
@@ -37,39 +30,44 @@ class Moments:
     """Sufficient statistics of (x, y) rows: count, means and centered cross-products.
 
     ``xx`` is the population covariance of the predictors, ``xy`` their covariance
-    with each response column and ``yy`` the responses' covariance.
+    with each response column and ``yy`` the responses' covariance.  ``size`` is each
+    predictor's mean square in the sums behind ``xx``, which bounds their rounding errors.
     """
 
-    def __init__(self, n, mean_x, mean_y, xx, xy, yy):
+    def __init__(self, n, mean_x, mean_y, xx, xy, yy, size):
         self.n = float(n)
         self.mean_x = np.asarray(mean_x, dtype=float)
         self.mean_y = np.asarray(mean_y, dtype=float)
         self.xx = np.asarray(xx, dtype=float)
         self.xy = np.asarray(xy, dtype=float)
         self.yy = np.asarray(yy, dtype=float)
+        self.size = np.asarray(size, dtype=float)
 
     @classmethod
-    def from_sums(cls, n, sz, szz, p, shift):
-        """From shifted raw sums of z = [x, y] - shift: sum z and sum z z'."""
+    def from_sums(cls, n, sz, szz, p, shift, size=None):
+        """From shifted raw sums of z = [x, y] - shift: sum z and sum z z'.
+
+        ``size`` is given when the sums are differences of larger ones.
+        """
         if n <= 0:
             d = szz.shape[0]
-            return cls(0, np.zeros(p), np.zeros(d - p), np.zeros((p, p)), np.zeros((p, d - p)), np.zeros((d - p, d - p)))
+            return cls(0, np.zeros(p), np.zeros(d - p), np.zeros((p, p)), np.zeros((p, d - p)), np.zeros((d - p, d - p)), np.zeros(p))
         m = sz / n
         cov = szz / n - np.outer(m, m)
         mean = m + shift
-        return cls(n, mean[:p], mean[p:], cov[:p, :p], cov[:p, p:], cov[p:, p:])
+        size = np.diag(szz)[:p] / n if size is None else size
+        return cls(n, mean[:p], mean[p:], cov[:p, :p], cov[:p, p:], cov[p:, p:], size)
 
 
 def standardize(mom: Moments, k: int = 0, rel_tol: float = 1e-12):
     """Standardized problem for response column ``k``.
 
-    Returns (R, c, sd_x, usable, var_y).  A predictor whose variance is zero (up to
-    rounding, which grows with its squared magnitude) is constant over the rows: it is unusable
-    and gets coefficient 0.
+    Returns (R, c, sd_x, usable, var_y).  A predictor whose variance is zero, up to the
+    rounding of the sums behind it, is constant over the rows: it is unusable and gets
+    coefficient 0.  The unit that a predictor is measured in makes no difference.
     """
     var = np.clip(np.diag(mom.xx).copy(), 0.0, None)
-    scale = np.maximum(np.abs(mom.mean_x), 1.0)
-    usable = var > rel_tol * scale**2
+    usable = var > rel_tol * mom.size
     sd = np.where(usable, np.sqrt(np.where(usable, var, 1.0)), 1.0)
     R = mom.xx / np.outer(sd, sd)
     R[~usable, :] = 0.0
@@ -385,25 +383,6 @@ def ridge_path(R, c, usable, lambdas, sd_y: float):
 # --- multi-response lasso ------------------------------------------------------------
 
 
-def _group_cd(R, B, G, lam, W, sweeps, tol):
-    q = B.shape[1]
-    for _ in range(sweeps):
-        biggest = 0.0
-        for j in W:
-            z = G[j] + B[j]
-            nz = np.sqrt(z @ z)
-            nb = z * (1.0 - lam / nz) if nz > lam else np.zeros(q)
-            d = nb - B[j]
-            dd = d @ d
-            if dd > 0.0:
-                B[j] = nb
-                G -= np.outer(R[:, j], d)
-                biggest = max(biggest, dd)
-        if biggest < tol:
-            return True
-    return False
-
-
 def _group_refine(R, C, B, lam, A, iters=300, tol=1e-14, memory=6):
     """Solve the block KKT system on support A by reweighted linear solves.
 
@@ -526,34 +505,3 @@ def group_lasso_path(R, C, usable, lambdas, tol: float = 1e-9):
             iters *= 2
         out[li] = B
     return out, conv
-
-
-# --- least squares -------------------------------------------------------------------
-
-
-def ols_pivoted(xx: np.ndarray, xy: np.ndarray, tol: float = 1e-7):
-    """Least squares on centered moments, taking columns in order.
-
-    A column whose variance left after projecting on the kept earlier columns is
-    below ``tol`` of its own variance is a linear combination of the intercept and
-    earlier columns: it gets no coefficient (NaN) and the rest are fitted without it.
-    """
-    p = xx.shape[0]
-    kept: list[int] = []
-    for j in range(p):
-        vj = xx[j, j]
-        if vj <= 0:
-            continue
-        if kept:
-            K = np.array(kept)
-            sol = np.linalg.solve(xx[np.ix_(K, K)], xx[K, j])
-            resid = vj - xx[j, K] @ sol
-        else:
-            resid = vj
-        if resid > tol * vj:
-            kept.append(j)
-    b = np.full(p, np.nan)
-    if kept:
-        K = np.array(kept)
-        b[K] = np.linalg.solve(xx[np.ix_(K, K)], xy[K])
-    return b

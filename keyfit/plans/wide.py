@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from . import solvers
 from .design import Design
 from .factors import centred, combined, packed, reduced, unpacked
-from .fitting import FIT_SCHEMA, FitResult, PathSpec, _persist, stored_rows
+from .fitting import FIT_SCHEMA, FitResult, PathSpec, stored, stored_rows
 from .moments import _list_matrix
 
 # Rows of a tile at most (on average), and its values.
@@ -74,7 +74,7 @@ def make_tiles(rows: DataFrame, p: int, chunks: int, width: int) -> DataFrame:
 
     chunked = rows.select(F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int").alias("r"), "id", "fold", "scores", "features")
     pieces = chunked.mapInArrow(cut, "r int, c int, ids binary, x binary, fold binary, y binary")
-    return _persist(pieces.groupBy("r", "c").applyInPandas(join, TILE), "tiles")
+    return stored(pieces.groupBy("r", "c").applyInPandas(join, TILE), "tiles")
 
 
 def _values(tile, k: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,7 +102,7 @@ def with_means(tiles: DataFrame) -> DataFrame:
         return pd.DataFrame({"c": pdf["c"].iloc[:1], "fill": [(total / np.maximum(n, 1)).tobytes()]})
 
     means = tiles.mapInPandas(sums, "c int, s binary").groupBy("c").applyInPandas(mean, "c int, fill binary")
-    return tiles.join(_persist(means, "means"), "c")
+    return tiles.join(stored(means, "means"), "c")
 
 
 def _merge(a, b):
@@ -149,7 +149,7 @@ def deviations(tiles: DataFrame, wanted: list[int], groups: list[int], n_folds:
         return pd.DataFrame(out, columns=["k", "g", "c", "n", "sd", "corr"])
 
     found = tiles.mapInPandas(of_folds, "k int, c int, s binary, width int")
-    return _persist(found.groupBy("k", "c").applyInPandas(of_groups, "k int, g int, c int, n long, sd binary, corr binary"), "deviations")
+    return stored(found.groupBy("k", "c").applyInPandas(of_groups, "k int, g int, c int, n long, sd binary, corr binary"), "deviations")
 
 
 def _strongest(scored: DataFrame, most: int) -> dict[tuple[int, int], np.ndarray]:
@@ -179,7 +179,7 @@ def gather(tiles: DataFrame, candidates: dict[int, np.ndarray], width: int) -> D
         return one
 
     picked = tiles.mapInPandas(pick, "k int, r int, c int, x binary, fold binary, y binary")
-    return _persist(picked.groupBy("k", "r").applyInPandas(join, "k int, r int, x binary, fold binary, y binary"), "candidates")
+    return stored(picked.groupBy("k", "r").applyInPandas(join, "k int, r int, x binary, fold binary, y binary"), "candidates")
 
 
 def fold_factors(chosen: DataFrame, chunks: int) -> DataFrame:
@@ -258,7 +258,7 @@ def solve_paths(
     left = factors.join(F.broadcast(tasks), "k").repartition(len(shares), "k", "share")
     right = before.withColumn("share", F.pmod("g", F.lit(SHARES))).repartition(len(shares), "k", "share")
     solved = left.groupBy("k", "share").cogroup(right.groupBy("k", "share")).applyInPandas(solve, SOLVED)
-    return _persist(solved, "paths")
+    return stored(solved, "paths")
 
 
 def violations(
@@ -310,7 +310,7 @@ def violations(
             gradient = np.frombuffer(row.e).reshape(len(fold), -1).T @ x
             out.append(judge(row, gradient) if whole else pd.DataFrame([row._replace(e=packed(gradient))]).drop(columns=["Index", "r", "batch"]))
         out = [part for part in out if len(part)]
-        return pd.concat(out) if out else pd.DataFrame({name: [] for name in (["k", "g", "step", "j", "score"] if whole else problems.columns.drop(["r", "batch"]))})
+        return pd.concat(out) if out else pd.DataFrame(columns=["k", "g", "step", "j", "score"] if whole else problems.columns.drop(["r", "batch"]))
 
     def total(pdf: pd.DataFrame) -> pd.DataFrame:
         row = next(pdf.itertuples())
@@ -378,7 +378,7 @@ def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
                 top = np.argsort(-corr, kind="stable")[:new]
                 yield pd.DataFrame({"k": row.k, "g": row.g, "j": row.c * width + top, "score": corr[top], "n": row.n})
 
-    screened = _persist(spread.mapInPandas(scores, "k int, g int, j int, score double, n long"), "screened")
+    screened = stored(spread.mapInPandas(scores, "k int, g int, j int, score double, n long"), "screened")
     tops = screened.groupBy("k", "g").agg(F.max("score").alias("top"), F.max("n").alias("n")).collect()
     largest = {(r["k"], r["g"]): r["top"] for r in tops}
 
@@ -400,11 +400,11 @@ def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
         solved = solve_paths(fold_factors(chosen, chunks), solved, open_, gathered, candidates, grids)
         size = min(n, CHUNK_ROWS) * 8 * AHEAD * len(open_)
         batches = max(-(-size // PRODUCT_BYTES), -(-3 * cores // (chunks * blocks)))
-        broken = _persist(violations(tiles, chosen, solved, spread, gathered, largest, chunks, blocks, width, batches), "violations")
+        broken = stored(violations(tiles, chosen, solved, spread, gathered, largest, chunks, blocks, width, batches), "violations")
         stops = {(r["k"], r["g"]): r["step"] for r in broken.groupBy("k", "g").agg(F.min("step").alias("step")).collect()}
         until = {key: min(end, stops.get(key, NEVER)) for key, (_, end) in open_.items()}
         final.append(final_rows(solved, until, list(all_outcomes)))
         done = {key: step for key, step in until.items() if step < len(grids[key[0]])}
         for key, j in _strongest(broken, new).items():
             candidates[key] = np.union1d(candidates[key], j)
-    return FitResult(_persist(reduce(DataFrame.unionByName, final)), design.terms, list(outcomes))
+    return FitResult(stored(reduce(DataFrame.unionByName, final)), design.terms, list(outcomes))

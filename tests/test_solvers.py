@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from keyfit.plans import solvers
-from keyfit.plans.wide import column_stats, lasso_path_dense
+from keyfit.plans.factors import least_squares
 
 
 def _problem(n, p, seed=0, collinear=False):
@@ -19,7 +19,7 @@ def _problem(n, p, seed=0, collinear=False):
         X[:, 6] = 2.5  # a constant column
     y = X[:, :3] @ np.array([3.0, -2.0, 1.0]) + rng.normal(size=n)
     mu, ym = X.mean(0), y.mean()
-    mom = solvers.Moments(n, mu, [ym], (X - mu).T @ (X - mu) / n, ((X - mu).T @ (y - ym) / n)[:, None], np.array([[y.var()]]))
+    mom = solvers.Moments(n, mu, [ym], (X - mu).T @ (X - mu) / n, ((X - mu).T @ (y - ym) / n)[:, None], np.array([[y.var()]]), (X * X).mean(0))
     return X, y, mom
 
 
@@ -58,7 +58,7 @@ def test_ridge_matches_closed_form():
 
 def test_ols_pivoting_drops_dependent_columns():
     X, y, mom = _problem(200, 12, seed=7, collinear=True)
-    b = solvers.ols_pivoted(mom.xx, mom.xy[:, 0])
+    b = least_squares(np.column_stack([np.ones(len(y)), X, y]))[1:]
     assert np.isnan(b[3]) and np.isnan(b[5]) and np.isnan(b[6])
     keep = ~np.isnan(b)
     A = np.hstack([np.ones((len(y), 1)), X[:, keep]])
@@ -66,19 +66,29 @@ def test_ols_pivoting_drops_dependent_columns():
     assert np.allclose(b[keep], direct, atol=1e-8)
 
 
-def test_dense_route_matches_gram_route():
-    X, y, mom = _problem(40, 400, seed=11)
-    R, c, sd, usable, _ = solvers.standardize(mom)
-    lams = solvers.log_grid(solvers.lasso_lambda_max(c, usable), 1e-2)
-    B, _ = solvers.lasso_path(R, c, usable, lams)
-    w = np.ones(len(y))
-    mu, sd, use = column_stats(X, X * X, w)
-    assert np.array_equal(use, usable)
-    B2, conv = lasso_path_dense(X, w, y, lams, mu, sd, use, first=20)
-    assert conv.all()
-    Xs = (X - X.mean(0)) / X.std(0)
-    fit1, fit2 = Xs @ B.T, Xs @ B2.T
-    assert np.allclose(fit1, fit2, atol=1e-7)
+@pytest.mark.parametrize("unit", [1e-8, 1e8])
+def test_units_make_no_difference(unit):
+    X, y, mom = _problem(200, 30, seed=9)
+    scaled = X.copy()
+    scaled[:, 1] = X[:, 1] * unit
+    z = np.column_stack([scaled, y])
+    other = solvers.Moments.from_sums(len(y), z.sum(0), z.T @ z, 30, np.zeros(31))
+    lams = solvers.log_grid(1.0, 1e-3)
+    fits = []
+    for m in (mom, other):
+        R, c, sd, usable, _ = solvers.standardize(m)
+        assert usable.all()
+        fits.append(solvers.lasso_path(R, c, usable, lams)[0])
+    assert np.allclose(*fits, atol=1e-9)
+
+
+def test_constant_in_a_difference_of_sums():
+    """A predictor that varies only in the rows taken away is constant in the rest."""
+    rng = np.random.default_rng(0)
+    z = np.column_stack([np.r_[np.zeros(900), rng.normal(size=100)], rng.normal(size=(1000, 2))]) - 0.37
+    whole, rest = z.T @ z, z[900:].T @ z[900:]
+    mom = solvers.Moments.from_sums(900, z.sum(0) - z[900:].sum(0), whole - rest, 2, np.zeros(3), np.diag(whole)[:2] / 1000)
+    assert solvers.standardize(mom)[3].tolist() == [False, True]
 
 
 def test_group_lasso_meets_block_kkt():

@@ -90,16 +90,12 @@ def bind_columns(left: DataFrame, right: DataFrame, on: str = "id", validate: bo
     return left.join(right, on, "inner")
 
 
-def attach_block(design: DataFrame, block: DataFrame, block_features: str = "features", on: str = "id", how: str = "inner") -> DataFrame:
-    """Append a feature block (an array column) to a design's ``features`` array.
+def attach_block(design: DataFrame, block: DataFrame, width: int, on: str = "id", how: str = "inner") -> DataFrame:
+    """Append a block's ``features``, ``width`` values a row, to those of a design.
 
-    ``how="inner"`` drops subjects without a block row; ``how="left"`` keeps them
-    with null elements in place of the block.
+    ``how="inner"`` drops subjects without a block row; ``how="left"`` keeps them, with
+    nulls in place of the block.
     """
-    b = block.select(on, F.col(block_features).alias("_block"))
-    joined = design.join(b, on, how)
-    if how == "left":
-        width = F.size(F.col("_block"))
-        filler = F.array_repeat(F.lit(None).cast("double"), width)
-        joined = joined.withColumn("_block", F.coalesce(F.col("_block"), filler))
-    return joined.withColumn("features", F.concat(F.col("features"), F.col("_block"))).drop("_block")
+    joined = design.join(block.select(on, F.col("features").alias("_block")), on, how)
+    filler = F.array_repeat(F.lit(None).cast("double"), width)
+    return joined.withColumn("features", F.concat("features", F.coalesce("_block", filler))).drop("_block")

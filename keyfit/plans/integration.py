@@ -223,12 +223,23 @@ READ_WIDE_CSV_SQL = f"WITH {_CLEAN3_CTE} SELECT id, features FROM clean3"
 def stage_wide_features(spark: SparkSession, root: str) -> DataFrame:
     """Store the cleaned genotype rows once as a columnar table and read it back."""
     clean = Study(spark, root).markers.clean
-    return sinks.stage_table(clean, sinks.output_path(spark, "wide_features"), "wide_features")
+    return sinks.stage_table(clean, "wide_features")
 
 
 STAGE_WIDE_FEATURES_SQL = READ_WIDE_CSV_SQL
 
 
+def import_lab_files(assay_lines: DataFrame, marker_lines: DataFrame) -> DataFrame:
+    """Both lab files, given as lines of text in ``value``, as clean stored tables: (file, id, features).
+
+    Lines that aren't an integer id and the right number of values, and lines of ids with
+    conflicting values, are set aside and counted in the table ``lab_quarantine``.
+    """
+    reads = {"pred2": LF.read_lines(assay_lines, "pred2", len(ASSAYS)), "pred3": LF.read_lines(marker_lines, "pred3", N_MARKERS)}
+    sinks.stage_table(LF.quarantine_report(*reads.values()), "lab_quarantine")
+    return reduce(DataFrame.unionByName, [sinks.stage_table(r.clean, f"lab_{t}").select(F.lit(t).alias("file"), "id", "features") for t, r in reads.items()])
+
+
 def rename_columns(spark: SparkSession, root: str) -> DataFrame:
     """Positional names of the headerless assay file: id, then V106 .. V304."""
     n_cols = len(spark.read.parquet(table_path(root, "pred2")).columns)  # as stored, not as declared
@@ -567,8 +578,8 @@ def stage_training_tables(spark: SparkSession, root: str) -> DataFrame:
     d = Study(spark, root).design("extended")
     training = d.training().select("id", "cohort", "scores", "features")
     scoring = d.scoring().select("id", "cohort", F.lit(None).cast("array<double>").alias("scores"), "features")
-    t = sinks.stage_table(training, sinks.output_path(spark, "training_table"), "training_table")
-    s = sinks.stage_table(scoring, sinks.output_path(spark, "scoring_table"), "scoring_table")
+    t = sinks.stage_table(training, "training_table")
+    s = sinks.stage_table(scoring, "scoring_table")
     return t.unionByName(s)
 
 

@@ -14,10 +14,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.encoding import pack
 from ..operators import cohorts as C
+from ..operators import joins as J
 from ..operators import quality as Q
 from ..sources import sinks
-from ..sources.tables import OUTCOMES
+from ..sources.labfiles import LabRead
+from ..sources.tables import ASSAYS, OUTCOMES
 from . import solvers
 from .design import FEATURE_SETS, Design, Study
 from .factors import ols
@@ -326,6 +329,35 @@ def predict_outcomes_ridge(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_csv(spark, path, "id bigint, " + ", ".join(f"{o} double" for o in st.outcomes))
 
 
+def predict_every_subject(spark: SparkSession, root: str) -> DataFrame:
+    """Predict all scores for every subject lacking outcomes, also without assays or with missing values.
+
+    A missing predictor takes its mean over the score's training rows, as in the fit; no
+    prediction is null unless a score has no training row.
+    """
+    st = _study(spark, root, validate=True)
+    d, q = st.design("extended"), len(st.outcomes)
+    rows = stored_rows(d.training())
+    means = stored(impute_means(rows, q, d.p), "means")
+    res = fit(d, AUTO_LASSO, st.outcomes, st.outcomes, impute=True, rows=rows, means=means)
+    names = F.array(*[F.lit(o) for o in st.outcomes])
+    best = res.coefficients_at(res.selection().select("outcome", "step_min"), "step_min").join(means.withColumn("outcome", F.get(names, "k")), "outcome")
+    terms = F.transform(F.arrays_zip("idx", "val"), lambda t: F.struct(t["idx"].alias("i"), t["val"].alias("b"), F.get("means", t["idx"]).alias("mean")))
+    # one row for all scores, bounded by scores times predictors
+    models = best.select("outcome", F.struct("intercept", terms.alias("terms")).alias("m")).agg(F.map_from_entries(F.collect_list(F.struct("outcome", "m"))).alias("models"))
+    assays = st.assays.clean.select("id", pack([F.col(c) for c in ASSAYS]).alias("features"))
+    subjects = J.attach_block(st.base().scoring(), assays, len(ASSAYS), how="left").withColumn("_one", F.lit(1))
+
+    def prediction(outcome: str):
+        m = F.col("models")[outcome]
+        value = lambda t: t["b"] * F.coalesce(F.get("features", t["i"]), t["mean"])
+        return F.aggregate(m["terms"], m["intercept"], lambda total, t: total + value(t)).alias(outcome)
+
+    path = sinks.output_path(spark, "every_subject.csv")
+    sinks.write_csv(subjects.join(F.broadcast(models.withColumn("_one", F.lit(1))), "_one").select("id", *map(prediction, st.outcomes)), path)
+    return sinks.read_csv(spark, path, "id bigint, " + ", ".join(f"{o} double" for o in st.outcomes))
+
+
 def _per_set(spark: SparkSession, root: str):
     st = _study(spark, root)
     for fs in FEATURE_SETS:
@@ -436,6 +468,8 @@ def ridge_lasso_comparison(spark: SparkSession, root: str, outcome: str = "o1")
 def cluster_lambda_search(spark: SparkSession, root: str, feature_set: str) -> DataFrame:
     """Per score: automatic grid, mean imputation, lowest training error, and the CV error apart."""
     st = _study(spark, root)
+    if feature_set == "wide":
+        st.markers = LabRead(sinks.stage_table(st.markers.clean, "wide_features"), st.markers.quarantine)
     d, res = _fit(st, feature_set, AUTO_LASSO, impute=True)
     path = res.path()
     w = Window.partitionBy("outcome")

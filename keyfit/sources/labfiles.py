@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import ASSAYS, MARKER_OFFSET, N_MARKERS, SCHEMAS
+from .tables import ASSAYS, MARKER_OFFSET, N_MARKERS
 
 QUARANTINE_SCHEMA = "table string, reason string, id bigint, n_rows bigint"
 
@@ -142,9 +142,25 @@ def read_wide_text(spark: SparkSession, path: str, n_values: int | None = None,
     )
 
 
+def read_lines(lines: DataFrame, table: str, n_values: int) -> LabRead:
+    """Clean a lab file given as lines of comma-separated text: an id and ``n_values`` values.
+
+    A value is a number or ``NA``.  Any other line is malformed, and doesn't affect a good
+    line of the same id.  Never one column per value, however wide the file is.
+    """
+    parts = F.split(F.col("value"), ",")
+    number = lambda x: F.trim(x).try_cast("double")
+    rows = lines.select(
+        F.when(parts[0].rlike(r"^\s*[+-]?\d+\s*$"), F.trim(parts[0]).try_cast("bigint")).alias("id"), F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1))).alias("raw")
+    )
+    good = F.col("id").isNotNull() & (F.size("raw") == n_values) & F.forall("raw", lambda x: (F.trim(x) == "NA") | number(x).isNotNull())
+    checked = rows.withColumn("good", F.coalesce(good, F.lit(False)))
+    malformed = checked.filter(~F.col("good")).groupBy("id").agg(F.count("*").alias("n_rows"))
+    clean, conflicts = _resolve_conflicts(checked.filter("good").select("id", nan_to_null_array(F.transform("raw", number)).alias("features")), F.col("features"), table)
+    malformed = malformed.select(F.lit(table).alias("table"), F.lit("malformed").alias("reason"), "id", "n_rows")
+    return LabRead(clean.select("id", F.col("payload").alias("features")), malformed.unionByName(conflicts))
+
+
 def marker_name(k: int) -> str:
     """Name of marker element ``k`` (1-based) of the wide file."""
     return f"V{MARKER_OFFSET + k}"
-
-
-WIDE_SCHEMA = SCHEMAS["pred3"]

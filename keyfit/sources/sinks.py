@@ -7,6 +7,9 @@ funnelled through a single task.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,9 +83,34 @@ def write_numbered_csv(df: DataFrame, path: str, order_by: str) -> None:
     write_csv(numbered.withColumnRenamed("row_number", ""), path)
 
 
-def stage_table(df: DataFrame, path: str, name: str) -> DataFrame:
-    """Store a prepared table as Parquet under ``name``, replacing any earlier copy; read it back."""
-    df.write.mode("overwrite").parquet(path)
-    back = df.sparkSession.read.parquet(path)
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Store a prepared table under ``name`` and read it back; it replaces any earlier copy.
+
+    Every copy is a folder of its own, whose name sorts by time.  The latest complete one is
+    the table, in later sessions too, so readers never see half a copy and no folder of
+    another run is removed.
+    """
+    spark = df.sparkSession
+    df.write.parquet(f"{_staged_root(spark)}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex}")
+    back = read_staged(spark, name)
     back.createOrReplaceTempView(name)
     return back
+
+
+def read_staged(spark: SparkSession, name: str) -> DataFrame:
+    """The latest complete copy of a staged table."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{_staged_root(spark)}/{name}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    copies = [status.getPath() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    done = [str(p) for p in copies if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    if not done:
+        raise FileNotFoundError(f"no staged table {name}")
+    return spark.read.parquet(max(done))
+
+
+def _staged_root(spark: SparkSession) -> str:
+    """A folder that outlives the session where the settings name one."""
+    checkpoint_root(spark)
+    own = spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
+    root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or own
+    return f"{root.rstrip('/')}/staged"

@@ -35,7 +35,7 @@ from .moments import _list_matrix
 CHUNK_ROWS, TILE_VALUES = 4096, 1 << 21
 # Candidates that join an outcome's in one round, at most; further violators join later.
 MOST_NEW = 2000
-# Penalties that a round goes on from those that are final, and the gradient, as a share of the
+# Penalties that a round goes on, at least, from those that are final (more with few rows), and the gradient, as a share of the
 # penalty, from which a predictor joins the candidates before it violates anything.
 AHEAD, NEAR = 16, 0.8
 # Tasks among which an outcome's paths are divided; each receives all of its candidates.
@@ -363,6 +363,7 @@ def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
         return FitResult(session.createDataFrame([], FIT_SCHEMA), design.terms, list(outcomes))
     chunks = -(-n // CHUNK_ROWS)
     width = int(np.clip(TILE_VALUES // min(n, CHUNK_ROWS), 512, 8192))
+    ahead = max(AHEAD, 5000 // n)
     blocks, cores = -(-p // width), session.sparkContext.defaultParallelism
     groups = [ALL, *range(spec.n_folds if spec.cv else 0)]
     tiles = make_tiles(rows, p, chunks, width)
@@ -394,11 +395,11 @@ def wide_fit(design: Design, spec: PathSpec, outcomes: list[str], all_outcomes:
     while done:  # every round settles a penalty or adds a candidate
         # penalties from the largest correlation up need no work, as nothing enters there
         idle = {key: int((grids[key[0]] >= largest[key]).sum()) for key in done}
-        open_ = {key: (first, min(max(first, idle[key]) + AHEAD, len(grids[key[0]]))) for key, first in done.items()}
+        open_ = {key: (first, min(max(first, idle[key]) + ahead, len(grids[key[0]]))) for key, first in done.items()}
         gathered = {k: reduce(np.union1d, [candidates[key] for key in open_ if key[0] == k]) for k, _ in open_}
         chosen = gather(tiles, gathered, width)
         solved = solve_paths(fold_factors(chosen, chunks), solved, open_, gathered, candidates, grids)
-        size = min(n, CHUNK_ROWS) * 8 * AHEAD * len(open_)
+        size = min(n, CHUNK_ROWS) * 8 * ahead * len(open_)
         batches = max(-(-size // PRODUCT_BYTES), -(-3 * cores // (chunks * blocks)))
         broken = stored(violations(tiles, chosen, solved, spread, gathered, largest, chunks, blocks, width, batches), "violations")
         stops = {(r["k"], r["g"]): r["step"] for r in broken.groupBy("k", "g").agg(F.min("step").alias("step")).collect()}

@@ -25,8 +25,9 @@ from .pieces import ragged, segments
 BLOCK = 512
 # Segments of text whose ids a worker remembers from task to task, by tokenizer.
 MEMO = 600_000
-MARKS = (".", ",")
-_REMEMBERED: dict[str, dict[str, bytes]] = {}
+# Segments encoded as one string.
+JOINED = 500
+_ENCODERS: dict[str, "SegmentEncoder"] = {}
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -83,29 +84,65 @@ class TokenCodes:
         return out
 
 
-def _encoder(tokenizer_json: str):
-    """Text segments to ids, each distinct segment encoded once while it is remembered."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+class SegmentEncoder:
+    """Segments of text to ids; a segment is encoded once while it is remembered.
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
-    memo = _REMEMBERED.setdefault(hashlib.sha256(tokenizer_json.encode()).hexdigest(), {})
-
-    def encode(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(memo) > MEMO:
-            memo.clear()
-        # a mark that ends a segment after a letter is a token of its own
-        words = [p[:-1] if p[-1:] in MARKS and p[-2:-1].isalpha() else p for p in parts]
-        new = list({w for w in (*words, *MARKS) if w not in memo})
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for part, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                memo[part] = np.array(found.ids, "<u4").tobytes()
-        ids = [memo[w] if len(w) == len(p) else memo[w] + memo[p[-1]] for w, p in zip(words, parts)]
-        return np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    New segments are encoded many at a time as one string, and its ids are dealt out by
+    their lengths in bytes.  This is exact for a byte-level BPE, which never joins a
+    character that isn't white space to a space after it.
+    """
 
-    return encode
+    def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
+        vocabulary = self._tokenizer.get_vocab()
+        # a token is spelled with one character for each of its bytes
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}
+        self._ids, self._begin, self._size = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def _learn(self, new: list[str]) -> None:
+        joined = [p for p in new if p[:1] == " " and not p[-1].isspace()]
+        alone = [p for p in new if p[:1] != " " or p[-1].isspace()]
+        texts = ["".join(joined[at : at + JOINED]) for at in range(0, len(joined), JOINED)] + alone
+        parts = [np.empty(0, np.uint32)]
+        for at in range(0, len(texts), JOINED):
+            for found in self._tokenizer.encode_batch_fast(texts[at : at + JOINED], add_special_tokens=False):
+                parts.append(np.array(found.ids, np.uint32))
+        ids = np.concatenate(parts)
+        upto = np.cumsum(np.fromiter((len(p.encode()) for p in (*joined, *alone)), np.int64, len(new)))
+        ends = np.searchsorted(np.cumsum(self._bytes[ids]), upto, "right")
+        sizes = np.diff(ends, prepend=0)
+        for p in (*joined, *alone):
+            self._known[p] = len(self._known)
+        self._begin = np.concatenate((self._begin, ends - sizes + len(self._ids)))
+        self._size = np.concatenate((self._size, sizes.astype(np.int32)))
+        self._ids = np.concatenate((self._ids, ids))
+
+    def encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, begin, size): the ids of ``parts[i]`` are ``size[i]`` of ``ids`` from ``begin[i]`` on."""
+        if len(self._known) > MEMO:
+            self._forget()
+        new = [p for p in dict.fromkeys(parts) if p not in self._known]
+        if new:
+            self._learn(new)
+        at = np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts))
+        return self._ids, self._begin[at], self._size[at].astype(np.int64)
+
+
+def _encoder(tokenizer_json: str) -> SegmentEncoder:
+    """This worker's encoder, which outlives a task."""
+    key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
+    if key not in _ENCODERS:
+        _ENCODERS[key] = SegmentEncoder(tokenizer_json)
+    return _ENCODERS[key]
 
 
 def write_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
@@ -116,13 +153,13 @@ def write_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """
 
     def run(batches):
-        encode, part, before = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
             codes, offsets, parts = segments(batch.column("text"))
-            flat, sizes = encode(parts)
+            flat, begin, sizes = encoder.encode(parts)
             each = sizes[codes]
             ends = np.concatenate(([0], np.cumsum(each)))[offsets[1:]]
-            ids = np.insert(ragged(flat, (np.cumsum(sizes) - sizes)[codes], each), ends, end_id)
+            ids = np.insert(ragged(flat, begin[codes], each), ends, end_id)
             counts = np.diff(ends, prepend=0) + 1
             yield pa.RecordBatch.from_pydict(
                 {"part": [part], "before": [before], "doc_ids": [batch.column("doc_id").to_pylist()], "counts": [counts], "codes": [pack(ids)]},

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import base64
 import json
-from itertools import islice
+from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,15 @@ BUCKETS = 1 << 17
 # Seed of Spark's xxhash64.
 SEED = 42
 # Text of one batch.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 # Encoded words that a task remembers from batch to batch before it starts anew.
 REMEMBERED = 1_000_000
 # A merge is compared as id * POSITIONS + place, so the leftmost of equal ranks comes first.
 POSITIONS = 1 << 31
 # Documents put out at once.
 OUT_ROWS = 256
+# Tokens decoded at once.
+DECODED = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -89,6 +92,48 @@ def encode_word(word: Column, merges: Column, chars: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(word) * 2), begin, step, lambda s: s["text"])
 
 
+def _cut_batch(batch: pa.RecordBatch, words, known: dict[str, int]) -> pa.RecordBatch:
+    """One row: the batch's documents as numbers of words, and the words that ``known`` lacked."""
+    codes, offsets, parts = segments(batch.column("text"))
+    first = len(known)
+    inside = [[known.setdefault(w, len(known)) for w in words.findall(part)] for part in parts]
+    sizes = np.fromiter(map(len, inside), np.int64, len(inside))
+    flat = np.fromiter(chain.from_iterable(inside), np.int32, int(sizes.sum()))
+    every = ragged(flat, (np.cumsum(sizes) - sizes)[codes], sizes[codes])
+    upto = np.concatenate(([0], np.cumsum(sizes[codes])))[offsets]
+    return pa.RecordBatch.from_pydict(
+        {
+            "doc_ids": [batch.column("doc_id").to_pylist()],
+            "ends": [upto[1:].astype("<i8").tobytes()],
+            "codes": [every.astype("<i4").tobytes()],
+            "first": [first],
+            "words": [[w.encode().decode("latin-1") for w in islice(known, first, None)]],
+        },
+        schema=pa.schema([("doc_ids", pa.list_(pa.int64())), ("ends", pa.binary()), ("codes", pa.binary()), ("first", pa.int32()), ("words", pa.list_(pa.string()))]),
+    )
+
+
+def _decode(tokens: np.ndarray, pieces: np.ndarray) -> bytes:
+    return b"".join([b"".join(pieces[tokens[at : at + DECODED]].tolist()) for at in range(0, len(tokens), DECODED)])
+
+
+def _documents(batch: pa.RecordBatch, row: int, flat: np.ndarray, begin: np.ndarray, sizes: np.ndarray, pieces: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """doc_id, ids and decoded bytes of the documents in one row of cut texts."""
+    codes = np.frombuffer(batch.column("codes")[row].as_py(), "<i4")
+    ends = np.frombuffer(batch.column("ends")[row].as_py(), "<i8")
+    ids = batch.column("doc_ids")[row].values
+    at = 0
+    for first in range(0, len(ends), OUT_ROWS):
+        last = ends[first : first + OUT_ROWS]
+        mine = codes[at : last[-1]]
+        tokens = ragged(flat, begin[mine], sizes[mine])
+        upto = np.concatenate(([0], np.cumsum(sizes[mine])))[np.concatenate(([at], last)) - at]
+        decoded = [_decode(tokens[a:b], pieces) for a, b in zip(upto[:-1].tolist(), upto[1:].tolist())]
+        lists = pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(tokens, pa.int32()))
+        yield pa.RecordBatch.from_arrays([ids.slice(first, len(last)), lists, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+        at = int(last[-1])
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """One row per document: doc_id, ``ids`` (array<int>) and ``decoded`` (binary, from the ids).
 
@@ -105,59 +150,30 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
         words = regex.compile(pattern)
         known: dict[str, int] = {}
         for batch in slices(batches, "text", BATCH_BYTES):
-            codes, offsets, parts = segments(batch.column("text"))
             if len(known) > REMEMBERED:
                 known = {}
-            first = len(known)
-            inside = [[known.setdefault(w, len(known)) for w in words.findall(part)] for part in parts]
-            sizes = np.fromiter(map(len, inside), np.int64, len(inside))
-            flat = np.fromiter((x for part in inside for x in part), np.int32, int(sizes.sum()))
-            ends = np.cumsum(sizes)
-            every = ragged(flat, (ends - sizes)[codes], sizes[codes])
-            upto = np.concatenate(([0], np.cumsum(sizes[codes])))[offsets]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_ids": [batch.column("doc_id").to_pylist()],
-                    "ends": [upto[1:].astype("<i8").tobytes()],
-                    "codes": [every.astype("<i4").tobytes()],
-                    "first": [first],
-                    "words": [[w.encode().decode("latin-1") for w in islice(known, first, None)]],
-                },
-                schema=pa.schema([("doc_ids", pa.list_(pa.int64())), ("ends", pa.binary()), ("codes", pa.binary()), ("first", pa.int32()), ("words", pa.list_(pa.string()))]),
-            )
+            yield _cut_batch(batch, words, known)
+            pa.default_memory_pool().release_unused()
 
     def put_together(batches):
-        pieces = [b""] * len(chars)
+        pieces = np.empty(len(chars), object)
         rank_of = np.zeros(0x110000, np.int32)
         for piece, rank in ranks.items():
             pieces[rank] = piece
             rank_of[ord(chars[rank])] = rank
+        flat, begin, sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
             for row in range(batch.num_rows):
                 words = batch.column("words")[row].values
                 new = pa.compute.utf8_length(words).to_numpy().astype(np.int64)
-                text = pa.compute.binary_join(pa.array([words.to_pylist()]), "")[0].as_py()
-                tokens = rank_of[np.frombuffer(text.encode("utf-32-le"), np.uint32)]
+                tokens = rank_of[np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)]
                 # batches of a task arrive in order, each with the words not met before
                 if batch.column("first")[row].as_py():
                     flat, sizes = np.concatenate((flat, tokens)), np.concatenate((sizes, new))
                 else:
                     flat, sizes = tokens, new
                 begin = np.cumsum(sizes) - sizes
-                codes = np.frombuffer(batch.column("codes")[row].as_py(), "<i4")
-                ends = np.frombuffer(batch.column("ends")[row].as_py(), "<i8")
-                ids = batch.column("doc_ids")[row].values
-                at = 0
-                for first in range(0, len(ends), OUT_ROWS):
-                    last = ends[first : first + OUT_ROWS]
-                    mine = codes[at : last[-1]]
-                    tokens = ragged(flat, begin[mine], sizes[mine])
-                    upto = np.concatenate(([0], np.cumsum(sizes[mine])))[np.concatenate(([at], last)) - at]
-                    found = tokens.tolist()
-                    decoded = [b"".join(map(pieces.__getitem__, found[a:b])) for a, b in zip(upto[:-1].tolist(), upto[1:].tolist())]
-                    lists = pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(tokens, pa.int32()))
-                    yield pa.RecordBatch.from_arrays([ids.slice(first, len(last)), lists, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
-                    at = int(last[-1])
+                yield from _documents(batch, row, flat, begin, sizes, pieces)
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     batches = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(cut, "doc_ids array<long>, ends binary, codes binary, first int, words array<string>")

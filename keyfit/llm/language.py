@@ -7,7 +7,6 @@ them, and texts are scored in batches by two matrix products.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -20,12 +19,29 @@ from .common import slices
 
 # Training texts and landmarks of each language, the ridge, and texts scored at once.
 SAMPLE, LANDMARKS, RIDGE, BATCH = 400, 80, 0.1, 512
-# Letters told apart; all other characters are alike.
-ALPHABET = 64
-LETTER = re.compile(r"[^\W\d_]")
+# Groups of letters told apart.  The most common letters have a group each; the others share
+# SHARED groups by blocks of 1,024 code points, so that no script goes unseen.
+ALPHABET, SHARED = 128, 64
 UNDETERMINED = "und"
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; numerals such as fractions are none."""
+    return any(map(str.isalpha, text))
+
+
+def letter_groups(texts: list[str]) -> np.ndarray:
+    """Code point to letter group, from 1 on; 0 for all that isn't a letter."""
+    groups = np.zeros(0x110000, np.int32)
+    own = ALPHABET - 1 - SHARED
+    seen = Counter(c for t in texts for c in t.lower() if c.isalpha())
+    common = sorted(seen, key=lambda c: (-seen[c], c))[:own]
+    every = np.array([c for c in range(0x110000) if chr(c).isalpha()])
+    groups[every] = own + 1 + every // 1024 % SHARED
+    groups[[ord(c) for c in sorted(common)]] = np.arange(1, len(common) + 1)
+    return groups
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -64,10 +80,7 @@ def fit(texts: list[str], langs: list[str], landmarks: int = LANDMARKS) -> Langu
     """A model of the languages given; None without training texts."""
     if not texts:
         return None
-    common = Counter(c for t in texts for c in t.lower() if c.isalpha()).most_common(ALPHABET - 1)
-    letters = np.zeros(0x110000, np.int32)
-    for i, (c, _) in enumerate(sorted(common), 1):
-        letters[ord(c)] = i
+    letters = letter_groups(texts)
     languages = sorted(set(langs))
     chosen = [i for lang in languages for i in [j for j, x in enumerate(langs) if x == lang][:landmarks]]
     runs, columns = [], 0
@@ -104,14 +117,14 @@ def training_sample(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], l
     some = docs.filter("lang is not null and text is not null").select("doc_id", "lang").withColumn("_i", F.row_number().over(by)).filter(F.col("_i") <= sample)
     # at most `sample` ids per language
     rows = docs.select("doc_id", "text").join(F.broadcast(some.select("doc_id", "lang")), "doc_id").select("lang", "text", "doc_id").collect()
-    rows = sorted(((r.doc_id, r.lang, r.text) for r in rows if LETTER.search(r.text)), key=lambda r: r[:2])
+    rows = sorted(((r.doc_id, r.lang, r.text) for r in rows if has_letter(r.text)), key=lambda r: r[:2])
     return [r[2] for r in rows], [r[1] for r in rows]
 
 
 def predict(texts: list[str], model: LanguageModel | None) -> tuple[list[str], np.ndarray]:
     """Language and score (0 to 1) of each text; ``und`` and 0 without letters or a model."""
     names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    known = [i for i, t in enumerate(texts) if LETTER.search(t)] if model else []
+    known = [i for i, t in enumerate(texts) if has_letter(t)] if model else []
     for at in range(0, len(known), BATCH):
         some = known[at : at + BATCH]
         found = model.scores([texts[i] for i in some])
@@ -147,7 +160,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     def run(batches):
         for batch in slices(batches, "text"):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            known = [n != UNDETERMINED for n in predict(texts, model)[0]] if model else [bool(LETTER.search(t)) for t in texts]
+            known = [n != UNDETERMINED for n in predict(texts, model)[0]] if model else [has_letter(t) for t in texts]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

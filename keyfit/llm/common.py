@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
@@ -32,6 +32,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def carrying(docs: DataFrame, used: set[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(docs)`` in the columns of ``docs``, whatever the columns that it doesn't use are called.
+
+    Those bear neutral names meanwhile, so they can't clash with columns that ``change`` adds.
+    """
+    names = [c if c in used else f"carried_{i}" for i, c in enumerate(docs.columns)]
+    return change(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def text_bytes(column: str = "text") -> Column:
     """The text in UTF-8, empty for null."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .common import carrying
+
 # Counters of the summary: a digest outside it holds at most a share 1/COUNTERS of the rows.
 COUNTERS = 512
 
@@ -78,4 +80,4 @@ def copy_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """``docs`` without exact copies, one row of each group, in their own columns."""
-    return mark_copies(docs, counters).filter("_kept").select(*docs.columns)
+    return carrying(docs, {"doc_id", "text"}, lambda rows: mark_copies(rows, counters).filter("_kept"))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import staged
+from .common import carrying, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Bits of the hash that one level of the histogram resolves, and bits in all.
@@ -128,10 +128,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     rates = mixing_rates(_sized(docs), weights, share, most).select(F.col("source").alias("_s"), "copies", "below")
     rates = rates.select("_s", F.struct("copies", "below").alias("_rate"))
     times = F.col("_rate.copies") + (_hash() < F.col("_rate.below")).cast("long")
-    return (
-        docs.join(rates, F.col("source").eqNullSafe(F.col("_s")))
-        .withColumn("_times", times)
-        .filter("_times > 0")
-        .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
-        .select(*docs.columns)
-    )
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        taken = rows.join(rates, F.col("source").eqNullSafe(F.col("_s"))).withColumn("_times", times).filter("_times > 0")
+        return taken.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))))
+
+    return carrying(docs, {"doc_id", "text", "source"}, repeated)

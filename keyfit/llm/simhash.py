@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import slices, staged, text_bytes
+from .common import carrying, slices, staged, text_bytes
 from .components import connected_components, local_roots
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -162,6 +162,10 @@ def drop_near_duplicates(docs: DataFrame, words: int, distance: int) -> DataFram
     Rows without a doc_id cannot be told apart and stay.
     """
     found = near_duplicates(docs, words, distance).filter("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    left = docs.join(found, F.col("doc_id") == F.col("_gone"), "left_anti")
     again = Window.partitionBy("doc_id").orderBy(F.lit(1))
-    return left.withColumn("_again", F.row_number().over(again)).filter("_again = 1 or doc_id is null").select(*docs.columns)
+
+    def left(rows: DataFrame) -> DataFrame:
+        rest = rows.join(found, F.col("doc_id") == F.col("_gone"), "left_anti")
+        return rest.withColumn("_again", F.row_number().over(again)).filter("_again = 1 or doc_id is null")
+
+    return carrying(docs, {"doc_id", "text"}, left)

@@ -244,6 +244,36 @@ def test_language_of_held_out_texts(spark, docs, medium_root):
     assert language.keep_identified(docs, model).count() == len(TEXTS) - 3
 
 
+def test_extra_columns_of_any_name_survive(spark):
+    names = ["_digest", "_size", "_top", "_gone", "_again", "_s", "_rate", "_times", "_time", "carried_0"]
+    rows = [(i, f"{prose(30)} {i}", "web", *[f"{n} {i}" for n in names]) for i in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    for change in (exact_dedup.drop_copies, lambda d: simhash.drop_near_duplicates(d, 4, 1), lambda d: mixing.mix(d, share=1.0)):
+        left = change(docs)
+        assert left.columns == docs.columns
+        assert {tuple(r) for r in left.collect()} == set(rows)
+
+
+def test_languages_of_many_letters():
+    """Scripts of hundreds of letters are told apart; numerals are no letters.  All texts are made up."""
+    draw = random.Random(3)
+    scripts = {
+        "en": "etaoinshrdlucm",
+        "ru": "оеаинтсрвлкмдп",
+        "zh": [chr(0x4E00 + 37 * i) for i in range(400)],
+        "ko": [chr(0xAC00 + 23 * i) for i in range(400)],
+    }
+
+    def text(lang: str) -> str:
+        return " ".join("".join(draw.choices(scripts[lang], k=draw.randint(2, 7))) for _ in range(draw.randint(8, 40)))
+
+    langs = [lang for lang in scripts for _ in range(60)]
+    model = language.fit([text(lang) for lang in langs], langs)
+    for lang in scripts:
+        assert language.predict([text(lang) for _ in range(40)], model)[0].count(lang) >= 39
+    assert language.predict(["½", "² ①", "", "12 .", "a"], model)[0] == ["und"] * 4 + ["en"]
+
+
 def test_texts_stay_without_known_languages(docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     model = language.fit(*language.training_sample(unlabelled))

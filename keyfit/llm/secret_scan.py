@@ -30,6 +30,8 @@ KEY64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\n)|(?<=\\r))(?:M[A-Za-z0-9+/]|b
 NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)([A-Za-z0-9+/]+)")
 PADDING = re.compile(r"={0,2}")
 OPENSSH = b"openssh-key-v1\0"
+# Tags of DER items.
+INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 KEY_HEX = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 KINDS = ("assign", "access", "hex", "key", "signed")
 # Cheap tests of a whole batch that decide which texts a pattern is run on.
@@ -42,45 +44,54 @@ HINTS = {
 }
 
 
-def _sequence(data: bytes) -> list[tuple[int, bytes]] | None:
-    """The (tag, content) items inside a DER sequence that fills ``data`` exactly; else None."""
-
-    def item(at: int, end: int) -> tuple[int, int, int] | None:
-        if end - at < 2:
-            return None
+def _items(data: bytes) -> list[tuple[int, bytes]]:
+    """The (tag, content) of the DER items that fill ``data`` exactly; empty if they don't."""
+    items, at = [], 0
+    while at < len(data):
+        if len(data) - at < 2:
+            return []
         tag, size, at = data[at], data[at + 1], at + 2
         if size & 0x80:
             width = size & 0x7F
-            if not 1 <= width <= 4 or end - at < width:
-                return None
+            if not 1 <= width <= 4 or len(data) - at < width:
+                return []
             size, at = int.from_bytes(data[at : at + width], "big"), at + width
-        return (tag, at, at + size) if at + size <= end else None
-
-    outer = item(0, len(data))
-    if not outer or outer[0] != 0x30 or outer[2] != len(data):
-        return None
-    items, at = [], outer[1]
-    while at < outer[2]:
-        inner = item(at, outer[2])
-        if not inner:
-            return None
-        items.append((inner[0], data[inner[1] : inner[2]]))
-        at = inner[2]
+        if at + size > len(data):
+            return []
+        items.append((tag, data[at : at + size]))
+        at += size
     return items
 
 
+def _tags(items: list[tuple[int, bytes]]) -> list[int]:
+    return [tag for tag, _ in items]
+
+
 def is_key(data: bytes) -> bool:
-    """A private or public key in a DER structure or in OpenSSH's length-prefixed fields."""
+    """A private key, plain or encrypted, in a DER structure or in OpenSSH's length-prefixed fields.
+
+    Wrapped keys are parsed to the innermost level.  Public keys are no secrets.
+    """
     if data.startswith(OPENSSH):
         at, fields = 15, 0
         while at + 4 <= len(data) and fields < 3:
             at += 4 + int.from_bytes(data[at : at + 4], "big")
             fields += 1
         return fields == 3 and at <= len(data)
-    tags = [tag for tag, _ in _sequence(data) or []]
-    plain = len(tags) >= 9 and set(tags[:9]) == {0x02}  # version and eight numbers
-    wrapped = tags[:3] == [0x02, 0x30, 0x04] or tags[:2] == [0x02, 0x04] and len(tags) > 2
-    return plain or wrapped or tags == [0x30, 0x03]
+    outer = _items(data)
+    if _tags(outer) != [SEQUENCE]:
+        return False
+    items = _items(outer[0][1])
+    tags = _tags(items)
+    if set(tags) == {INTEGER} or tags[:9] == [INTEGER] * 9 and tags[9:] == [SEQUENCE]:
+        return len(tags) in (6, 9, 10)  # DSA; RSA, with further primes in a last sequence
+    if tags[:2] == [INTEGER, OCTETS]:  # elliptic curve: version, number, then curve and public point
+        return items[0][1] == b"\1" and len(items[1][1]) >= 16 and set(tags[2:]) <= {0xA0, 0xA1}
+    if tags[:3] == [INTEGER, SEQUENCE, OCTETS]:  # a wrapped key: version, algorithm, key
+        inner = items[2][1]
+        return _tags(_items(items[1][1]))[:1] == [OBJECT_ID] and (_tags(_items(inner)) in ([INTEGER], [OCTETS]) or is_key(inner))
+    # an encrypted key: the cipher with its settings, then whole blocks
+    return tags == [SEQUENCE, OCTETS] and _tags(_items(items[0][1])) == [OBJECT_ID, SEQUENCE] and len(items[1][1]) % 8 == 0
 
 
 def _signed(match: re.Match) -> bool:

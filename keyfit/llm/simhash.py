@@ -53,16 +53,16 @@ def simhash(hashes: np.ndarray) -> int:
     return sum(1 << i for i in np.flatnonzero(2 * counts > len(hashes)).tolist())
 
 
-def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id and ``fingerprint`` (the 64 bits as a long) of every whole text."""
+def fingerprints(docs: DataFrame, words: int, *carried: str) -> DataFrame:
+    """doc_id, ``fingerprint`` (the 64 bits as a long) of every whole text, and the ``carried`` string columns."""
 
     def run(batches):
         for batch in slices(batches, "text"):
             prints = [simhash(shingle_hashes(t, words)) for t in batch.column("text").to_pylist()]
             bits = pa.array(np.array(prints, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bits], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bits, *map(batch.column, carried)], ["doc_id", "fingerprint", *carried])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text")).mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"), *carried).mapInArrow(run, ", ".join(["doc_id long, fingerprint long", *(f"{c} string" for c in carried)]))
 
 
 def _masks(bits: int, most: int) -> list[int]:
@@ -157,15 +157,22 @@ def near_duplicates(docs: DataFrame, words: int, distance: int) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int, distance: int) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest doc_id, in its own columns.
+    """One document of each group of near-duplicates, in its own columns.
 
-    Rows without a doc_id cannot be told apart and stay.
+    The one with the smallest doc_id stays, null ids last.  Rows are told apart by doc_id and
+    text, so different texts under one doc_id, or under none, are judged separately; of
+    fully repeated rows one stays.
     """
-    found = near_duplicates(docs, words, distance).filter("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    again = Window.partitionBy("doc_id").orderBy(F.lit(1))
+    row_key = F.sha2(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit(""))).cast("binary"), 256)
 
     def left(rows: DataFrame) -> DataFrame:
-        rest = rows.join(found, F.col("doc_id") == F.col("_gone"), "left_anti")
-        return rest.withColumn("_again", F.row_number().over(again)).filter("_again = 1 or doc_id is null")
+        keyed = rows.withColumn("row_key", row_key)
+        prints = staged(fingerprints(keyed, words, "row_key"), "fingerprints")
+        nodes = staged(prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct(), "fingerprint-nodes")
+        parts = connected_components(fingerprint_links(nodes, distance)).withColumnRenamed("node", "fingerprint")
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+        winners = prints.join(parts, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint")).agg(first.alias("first")).select("first.row_key")
+        again = Window.partitionBy("row_key").orderBy(F.lit(1))
+        return keyed.join(winners, "row_key", "left_semi").withColumn("again", F.row_number().over(again)).filter("again = 1")
 
     return carrying(docs, {"doc_id", "text"}, left)

@@ -229,6 +229,39 @@ def test_keys_end_where_they_say():
                 assert [text[a:b] for a, _, b in secret_scan.find_spans(text, frozenset({"key"}))] == [one] * 3
 
 
+def test_only_private_keys_are_secrets():
+    # invented keys: only their structure is real
+    def item(tag: int, *parts: bytes) -> bytes:
+        body = b"".join(parts)
+        size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2, "big")
+        return bytes([tag]) + size + body
+
+    number = lambda n: item(2, bytes([n]) * n)
+    kind, version = item(0x30, item(6, b"*made up"), item(5)), item(2, b"\0")
+    rsa = item(0x30, version, *map(number, range(20, 28)))
+    curve = item(0x30, item(2, b"\1"), item(4, b"n" * 32), item(0xA1, item(3, b"\0" + b"p" * 64)))
+    cipher = item(0x30, item(6, b"*made up"), item(0x30, item(4, b"salt")))
+    private = {
+        "rsa": rsa,
+        "dsa": item(0x30, version, *map(number, range(20, 25))),
+        "curve": curve,
+        "wrapped rsa": item(0x30, version, kind, item(4, rsa)),
+        "wrapped curve": item(0x30, version, kind, item(4, curve)),
+        "wrapped number": item(0x30, version, kind, item(4, item(4, b"k" * 32))),
+        "encrypted": item(0x30, cipher, item(4, b"c" * 160)),
+    }
+    other = {
+        "public": item(0x30, kind, item(3, b"\0" + item(0x30, number(90), number(3)))),
+        "garbage inside": item(0x30, version, kind, item(4, b"garbage " * 10)),
+        "digest": item(0x30, kind, item(4, b"d" * 32)),
+        "too few numbers": item(0x30, *map(number, range(20, 24))),
+    }
+    for name, data in (private | other).items():
+        for text in (base64.b64encode(data).decode(), data.hex().upper()):
+            found = secret_scan.find_spans(f"see {text} there", frozenset({"key"}))
+            assert found == ([(4, 3, 4 + len(text))] if name in private else []), name
+
+
 def test_secret_scan_on_odd_rows(docs):
     assert all(r.secrets == [] for r in secret_scan.scan(docs).filter("doc_id < 20").collect())
     assert secret_scan.scan(docs).count() == len(TEXTS)
@@ -244,6 +277,14 @@ def test_language_of_held_out_texts(spark, docs, medium_root):
     assert language.keep_identified(docs, model).count() == len(TEXTS) - 3
 
 
+def test_near_duplicates_with_clashing_ids(spark):
+    """Rows are judged by their texts, whether they share a doc_id or have none."""
+    one, two, three = prose(80), prose(80), prose(80)
+    rows = [(1, one), (1, two), (1, two), (2, two), (None, one), (None, three), (None, three), (None, None), (3, "")]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 1).collect()
+    assert {(r.doc_id, r.text) for r in left} == {(1, one), (1, two), (None, three), (3, "")} and len(left) == 4
+
+
 def test_extra_columns_of_any_name_survive(spark):
     names = ["_digest", "_size", "_top", "_gone", "_again", "_s", "_rate", "_times", "_time", "carried_0"]
     rows = [(i, f"{prose(30)} {i}", "web", *[f"{n} {i}" for n in names]) for i in range(6)]

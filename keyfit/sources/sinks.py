@@ -1,7 +1,7 @@
 """Sinks: headed CSV files, numbered CSV files and staged tables.
 
 CSV outputs are written by every task in parallel (a folder of part files, each
-with the header), with ``NA`` for nulls; a rerun replaces the folder.  Nothing is
+with the header), with ``NA`` for nulls; the latest complete copy counts.  Nothing is
 funnelled through a single task.
 """
 
@@ -20,9 +20,16 @@ OUTPUT_DIR_CONF = "keyfit.output.dir"
 
 
 def output_path(spark: SparkSession, name: str) -> str:
-    """Where a job writes its named output: ``keyfit.output.dir`` or the shared checkpoint folder."""
-    root = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{checkpoint_root(spark).rstrip('/')}/outputs"
-    return f"{root.rstrip('/')}/{name}"
+    """A new folder for a job's named output; once complete, it replaces the output of earlier runs.
+
+    ``latest_output`` finds it, in later sessions too.  No folder of another run is touched.
+    """
+    return _new_copy(f"{_lasting_root(spark)}/outputs/{name}")
+
+
+def latest_output(spark: SparkSession, name: str) -> str:
+    """Where the latest complete copy of a named output lies."""
+    return _latest_copy(spark, f"{_lasting_root(spark)}/outputs/{name}")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -91,7 +98,7 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     another run is removed.
     """
     spark = df.sparkSession
-    df.write.parquet(f"{_staged_root(spark)}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex}")
+    df.write.parquet(_new_copy(f"{_lasting_root(spark)}/staged/{name}"))
     back = read_staged(spark, name)
     back.createOrReplaceTempView(name)
     return back
@@ -99,18 +106,26 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
 
 def read_staged(spark: SparkSession, name: str) -> DataFrame:
     """The latest complete copy of a staged table."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{_staged_root(spark)}/{name}")
+    return spark.read.parquet(_latest_copy(spark, f"{_lasting_root(spark)}/staged/{name}"))
+
+
+def _new_copy(folder: str) -> str:
+    return f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def _latest_copy(spark: SparkSession, name: str) -> str:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(name)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     copies = [status.getPath() for status in fs.listStatus(folder)] if fs.exists(folder) else []
     done = [str(p) for p in copies if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
     if not done:
-        raise FileNotFoundError(f"no staged table {name}")
-    return spark.read.parquet(max(done))
+        raise FileNotFoundError(f"nothing complete under {name}")
+    return max(done)
 
 
-def _staged_root(spark: SparkSession) -> str:
+def _lasting_root(spark: SparkSession) -> str:
     """A folder that outlives the session where the settings name one."""
     checkpoint_root(spark)
     own = spark.sparkContext._jsc.sc().getCheckpointDir().get().rstrip("/")
     root = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or own
-    return f"{root.rstrip('/')}/staged"
+    return root.rstrip("/")

@@ -99,6 +99,15 @@ def test_staged_table_is_replaced(spark):
     assert first.count() == 5  # a reader of the copy before isn't disturbed
 
 
+def test_output_is_replaced(spark):
+    for n in (5, 3):
+        path = sinks.output_path(spark, "numbers.csv")
+        sinks.write_csv(spark.range(n), path)
+        assert sinks.latest_output(spark, "numbers.csv").endswith(path.rsplit("/", 1)[1])
+    sinks.output_path(spark, "numbers.csv")  # a run that never finished
+    assert sinks.read_csv(spark, sinks.latest_output(spark, "numbers.csv"), "id long").count() == 3
+
+
 def test_bad_keys_fail(spark, tmp_path):
     for name in ("demo", "outcome", "pred"):
         twice = spark.createDataFrame([(1,), (1,)], "id long")

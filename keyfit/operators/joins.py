@@ -94,8 +94,9 @@ def attach_block(design: DataFrame, block: DataFrame, width: int, on: str = "id"
     """Append a block's ``features``, ``width`` values a row, to those of a design.
 
     ``how="inner"`` drops subjects without a block row; ``how="left"`` keeps them, with
-    nulls in place of the block.
+    nulls in place of the block.  The join sorts: Spark takes an array for one value when it
+    estimates a table's size, and would broadcast a large block.
     """
-    joined = design.join(block.select(on, F.col("features").alias("_block")), on, how)
+    joined = design.join(block.select(on, F.col("features").alias("_block")).hint("merge"), on, how)
     filler = F.array_repeat(F.lit(None).cast("double"), width)
     return joined.withColumn("features", F.concat("features", F.coalesce("_block", filler))).drop("_block")

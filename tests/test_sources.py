@@ -8,6 +8,7 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
+from keyfit.plans.design import Study
 from keyfit.sources import labfiles as LF
 from keyfit.sources import sinks
 from keyfit.sources.tables import ASSAYS, read_table
@@ -103,3 +104,12 @@ def test_cohorts_are_disjoint_and_cover(spark, small_root):
     con = duck(small_root)
     joined = {r[0] for r in con.execute("SELECT d.id FROM demo d JOIN pred p ON p.id = d.id").fetchall()}
     assert set(ids) == joined
+
+
+
+
+
+def test_blocks_of_a_design_are_not_broadcast(spark, small_root):
+    for name, blocks in (("base", 1), ("extended", 2), ("wide", 2), ("cumulative", 3)):
+        plan = Study(spark, small_root).design(name).frame._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == blocks, name

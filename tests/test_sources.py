@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keyfit.plans.design import Study
 from keyfit.sources import labfiles as LF
 from keyfit.sources import sinks
-from keyfit.sources.tables import ASSAYS, read_table
+from keyfit.sources.tables import ASSAYS, N_MARKERS, read_table
 
 from .conftest import duck
 
@@ -106,6 +106,19 @@ def test_cohorts_are_disjoint_and_cover(spark, small_root):
     assert set(ids) == joined
 
 
+def test_wide_rows_are_read_few_at_a_time(spark, small_root):
+    name = "spark.sql.parquet.columnarReaderBatchSize"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, 4096)
+        read_table(spark, small_root, "pred3")
+        assert int(spark.conf.get(name)) * N_MARKERS * 8 <= 32 << 20
+        spark.conf.set(name, 16)
+        read_table(spark, small_root, "pred3")
+        assert spark.conf.get(name) == "16"  # the caller's smaller setting stays
+    finally:
+        spark.conf.set(name, before)
+
 
 
 

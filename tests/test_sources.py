@@ -8,6 +8,7 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
+from keyfit.operators.quality import key_report
 from keyfit.plans.design import Study
 from keyfit.sources import labfiles as LF
 from keyfit.sources import sinks
@@ -121,6 +122,13 @@ def test_wide_rows_are_read_few_at_a_time(spark, small_root):
 
 
 
+def test_key_report_compares_wide_rows_by_hash_first(spark):
+    # made-up rows; a hash leaves nulls out, so the rows of id 2 share one without being equal
+    rows = [(1, [0.0, 1.0]), (1, [0.0, 1.0]), (1, [0.0, 1.0]), (2, [None, 1.0]), (2, [1.0, None]), (None, None), (None, None), (3, [float("nan")]), (4, [])]
+    report = key_report(spark.createDataFrame(rows, "id long, features array<double>"), "t")
+    assert tuple(report.first()) == ("t", 9, 2, 2, 3, False)
+    assert "xxhash64" in report._jdf.queryExecution().executedPlan().toString()
+
 
 def test_blocks_of_a_design_are_not_broadcast(spark, small_root):
     for name, blocks in (("base", 1), ("extended", 2), ("wide", 2), ("cumulative", 3)):

@@ -121,6 +121,16 @@ def test_wide_rows_are_read_few_at_a_time(spark, small_root):
         spark.conf.set(name, before)
 
 
+def test_only_repeated_wide_rows_are_grouped(spark):
+    # made-up genotype rows: an exact repeat, a conflict, a row without id, and a null beside a value
+    rows = [(1, [0.0, 1.0]), (2, [1.0, None]), (2, [1.0, float("nan")]), (3, [0.0, 1.0]), (3, [1.0, 0.0]), (None, [2.0, 2.0]), (4, [None, 1.0]), (4, [1.0, None])]
+    read = LF.read_wide_csv(spark.createDataFrame(rows, "id long, features array<double>"), n_markers=2)
+    assert {r["id"]: r["features"] for r in read.clean.collect()} == {1: [0.0, 1.0], 2: [1.0, None]}
+    report = {r["reason"]: (r["n_rows"], r["n_ids"]) for r in LF.quarantine_report(read).collect()}
+    assert report == {"conflicting_id": (4, 2), "null_id": (1, 0)}
+    # rows of other ids come by an anti join with the repeated ids, without a shuffle
+    assert "LeftAnti" in read.clean._jdf.queryExecution().executedPlan().toString()
+
 
 def test_key_report_compares_wide_rows_by_hash_first(spark):
     # made-up rows; a hash leaves nulls out, so the rows of id 2 share one without being equal

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyfit.operators.quality import key_report
 from keyfit.plans.design import Study
+from keyfit.plans.screening import univariate_screen
 from keyfit.sources import labfiles as LF
 from keyfit.sources import sinks
 from keyfit.sources.tables import ASSAYS, N_MARKERS, read_table
@@ -144,3 +145,8 @@ def test_blocks_of_a_design_are_not_broadcast(spark, small_root):
     for name, blocks in (("base", 1), ("extended", 2), ("wide", 2), ("cumulative", 3)):
         plan = Study(spark, small_root).design(name).frame._jdf.queryExecution().executedPlan().toString()
         assert plan.count("SortMergeJoin") == blocks, name
+
+
+def test_screening_does_not_broadcast_scores(spark, small_root):
+    plan = univariate_screen(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan

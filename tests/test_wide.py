@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keyfit.plans import wide
 from keyfit.plans.design import Design
@@ -79,3 +80,27 @@ def test_least_squares_in_any_unit(spark, data, parts):
     want = np.linalg.lstsq(np.column_stack([np.ones(have.sum()), X[have][:, kept] / size]), Y[have, 1], rcond=None)[0]
     assert np.allclose([found[f"x{i}"] for i in kept], want[1:] / size, rtol=1e-6)
     assert found["(Intercept)"] == pytest.approx(want[0], rel=1e-6)
+
+
+@pytest.mark.parametrize("chunk_rows", [4096, 31])
+def test_small_tiles_and_parts_change_nothing(spark, data, monkeypatch, chunk_rows):
+    """Many tiles a block and several parts of candidates give the fit of a single tile."""
+    monkeypatch.setattr(wide, "MOST_NEW", 120)
+    design, names = Design("made up", None, [f"x{i}" for i in range(P)]), ["a", "b"]
+    fits = lambda: wide.wide_fit(design, PathSpec(lambdas=(0.5, 0.2), n_folds=2), ["a"], names, rows=frame(spark, data).withColumn("fold", F.col("fold") % 2)).raw.orderBy("fold", "step").collect()
+    whole = fits()
+    for name, value in (("TILE_VALUES", 64), ("PART_ROWS", 13), ("CHUNK_ROWS", chunk_rows)):
+        monkeypatch.setattr(wide, name, value)
+    small = fits()
+    assert len(whole) == len(small) == 6
+    for a, b in zip(whole, small):
+        assert a.idx == b.idx and (a.fold, a.step) == (b.fold, b.step)
+        assert (a.sse or a.train_mse) == pytest.approx(b.sse or b.train_mse, rel=1e-7)
+
+
+def test_candidates_are_held_in_parts(spark, data, monkeypatch):
+    monkeypatch.setattr(wide, "PART_ROWS", 13)
+    tiles = wide.make_tiles(frame(spark, data), P, 1, 350)
+    parts = wide.gather(tiles, {0: np.array([2, 400])}, 350).orderBy("part").collect()
+    assert [len(r.fold) // 8 for r in parts] == [13, 13, 13, 13, 8]
+    assert np.array_equal(np.vstack([np.frombuffer(r.x).reshape(-1, 2) for r in parts]), data[1][:, [2, 400]])

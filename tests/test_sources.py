@@ -142,7 +142,7 @@ def test_key_report_compares_wide_rows_by_hash_first(spark):
 
 
 def test_blocks_of_a_design_are_not_broadcast(spark, small_root):
-    for name, blocks in (("base", 1), ("extended", 2), ("wide", 2), ("cumulative", 3)):
+    for name, blocks in (("base", 2), ("extended", 3), ("wide", 3), ("cumulative", 4)):
         plan = Study(spark, small_root).design(name).frame._jdf.queryExecution().executedPlan().toString()
         assert plan.count("SortMergeJoin") == blocks, name
 
@@ -150,3 +150,9 @@ def test_blocks_of_a_design_are_not_broadcast(spark, small_root):
 def test_screening_does_not_broadcast_scores(spark, small_root):
     plan = univariate_screen(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan
+
+
+def test_no_table_of_subjects_is_broadcast(spark, small_root):
+    for name in ("base", "extended"):
+        plan = Study(spark, small_root).design(name).frame._jdf.queryExecution().executedPlan().toString()
+        assert "Broadcast" not in plan, name

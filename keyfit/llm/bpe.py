@@ -2,7 +2,7 @@
 
 Documents are cut into words; each distinct word of a task is encoded once by an
 ``aggregate`` that merges its lowest-ranked pair until none is left, looking ranks up in a
-literal map.  Words are held as strings with one character for each byte or token.
+broadcast map.  Words are held as strings with one character for each byte or token.
 Decoding looks the pieces of the ids up and concatenates them.
 """
 
@@ -16,7 +16,7 @@ from itertools import chain, islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import slices
@@ -24,7 +24,7 @@ from .pieces import ragged, segments
 
 # How texts are cut into words before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The literal map is split by a hash of its keys, since Spark searches a map entry by entry.
+# The map of merges is split by a hash of its keys, since Spark searches a map entry by entry.
 BUCKETS = 1 << 17
 # Seed of Spark's xxhash64.
 SEED = 42
@@ -51,18 +51,22 @@ def _char(piece: bytes, rank: int) -> str:
     return chr(piece[0]) if len(piece) == 1 else chr(256 + rank + (0x800 if rank >= 0xD700 else 0))
 
 
-def merge_map(ranks: dict[bytes, int]) -> Column:
-    """Literal buckets of {two tokens' characters: id of their union * POSITIONS}."""
+def merge_table(spark: SparkSession, ranks: dict[bytes, int], chars: list[str]) -> DataFrame:
+    """One row: ``merges``, buckets of {two tokens' characters: id of their union * POSITIONS}, and ``chars``.
+
+    A table and not a literal, which every plan would spell out and every task unpack anew.
+    """
     from xxhash import xxh64_intdigest
 
-    chars = {piece: _char(piece, rank) for piece, rank in ranks.items()}
+    char_of = {piece: chars[rank] for piece, rank in ranks.items()}
     buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
     for piece, rank in ranks.items():
         for i in range(1, len(piece)):
-            left, right = chars.get(piece[:i]), chars.get(piece[i:])
+            left, right = char_of.get(piece[:i]), char_of.get(piece[i:])
             if left and right:
                 buckets[xxh64_intdigest((left + right).encode(), SEED) % BUCKETS][left + right] = rank * POSITIONS
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,bigint>>")
+    texts = spark.createDataFrame([(json.dumps(buckets), json.dumps(chars))], "merges string, chars string")
+    return texts.select(F.from_json("merges", "array<map<string,bigint>>").alias("merges"), F.from_json("chars", "array<string>").alias("chars"))
 
 
 def encode_word(word: Column, merges: Column, chars: Column) -> Column:
@@ -177,6 +181,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     batches = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(cut, "doc_ids array<long>, ends binary, codes binary, first int, words array<string>")
-    merges, tokens = merge_map(ranks), F.from_json(F.lit(json.dumps(chars)), "array<string>")
-    encoded = batches.withColumn("words", F.transform("words", lambda w: encode_word(w, merges, tokens)))
+    known = batches.crossJoin(F.broadcast(merge_table(docs.sparkSession, ranks, chars)))
+    words = F.transform("words", lambda w: encode_word(w, F.col("merges"), F.col("chars")))
+    encoded = known.select("doc_ids", "ends", "codes", "first", words.alias("words"))
     return encoded.mapInArrow(put_together, "doc_id long, ids array<int>, decoded binary")

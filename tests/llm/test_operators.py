@@ -185,6 +185,11 @@ def test_byte_pairs_round_trip(docs, empty):
     assert bpe.encode(empty, ranks).count() == 0
 
 
+def test_byte_pair_merges_are_not_spelled_out_in_plans(docs):
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    assert len(bpe.encode(docs, ranks)._jdf.queryExecution().executedPlan().toString()) < 20_000
+
+
 def test_byte_pairs_across_batches(spark):
     """Words that a task met in an earlier batch keep their tokens in later ones."""
     import tiktoken

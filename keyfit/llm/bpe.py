@@ -1,8 +1,9 @@
 """Byte-level BPE in Spark expressions: ranked merges folded over the bytes of distinct words.
 
-Documents are cut into words; each distinct word of a task is encoded once by an
-``aggregate`` that merges its lowest-ranked pair until none is left, looking ranks up in a
-broadcast map.  Words are held as strings with one character for each byte or token.
+Documents are cut into words; each distinct word of a task is encoded once.  Pairs of bytes
+that merge whatever stands around them are joined first, for all words at once
+(``FirstMerges``).  An ``aggregate`` then merges a word's lowest-ranked pair until none is
+left, looking ranks up in a broadcast map.  Words are held as strings with one character for each byte or token.
 Decoding looks the pieces of the ids up and concatenates them.
 """
 
@@ -34,6 +35,8 @@ BATCH_BYTES = 2 << 20
 REMEMBERED = 1_000_000
 # A merge is compared as id * POSITIONS + place, so the leftmost of equal ranks comes first.
 POSITIONS = 1 << 31
+# The rank of what is no token.
+NEVER = np.iinfo(np.int32).max
 # Documents put out at once.
 OUT_ROWS = 256
 # Tokens decoded at once.
@@ -70,7 +73,7 @@ def merge_table(spark: SparkSession, ranks: dict[bytes, int], chars: list[str])
 
 
 def encode_word(word: Column, merges: Column, chars: Column) -> Column:
-    """The tokens of one word, as their characters; ``word`` has a character for each byte.
+    """The tokens of one word, as their characters; ``word`` has a character for each byte or token.
 
     The fold takes two steps for a merge: find the lowest-ranked pair, then join it.
     ``best`` is the merge found, -1 to look for one, -2 when none is left.
@@ -96,11 +99,77 @@ def encode_word(word: Column, merges: Column, chars: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(word) * 2), begin, step, lambda s: s["text"])
 
 
-def _cut_batch(batch: pa.RecordBatch, words, known: dict[str, int]) -> pa.RecordBatch:
-    """One row: the batch's documents as numbers of words, and the words that ``known`` lacked."""
+class FirstMerges:
+    """Joins two neighbouring bytes where no other merge can reach either of them before.
+
+    That holds when their pair ranks lower than any token that ends in the byte before and the
+    first of them, and than any that starts with the second and the byte after.  Most merges of
+    a word are such, and the rest has fewer pairs to look at.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], chars: list[str]):
+        self.chars = np.array([ord(c) if c else 0 for c in chars], np.uint32)
+        # by two bytes: the rank of their pair, of the first merge that ends in them, and of the first that starts with them
+        self.own, self.ending, self.starting = (np.full(1 << 16, NEVER, np.int32) for _ in range(3))
+        number = lambda two: two[0] << 8 | two[1]
+        longer: dict[int, int] = {}
+        for piece, rank in ranks.items():
+            if len(piece) == 2:
+                self.own[number(piece)] = rank
+            elif len(piece) > 2:
+                for two in (number(piece[:2]), number(piece[-2:])):
+                    longer[two] = min(rank, longer.get(two, NEVER))
+            if len(piece) > 1:
+                end, start = number(piece[-2:]), number(piece[:2])
+                self.ending[end], self.starting[start] = min(rank, self.ending[end]), min(rank, self.starting[start])
+        # a pair that a longer token precedes is left to the fold
+        for two, rank in longer.items():
+            if rank < self.own[two]:
+                self.own[two] = NEVER
+
+    def __call__(self, words: list[str]) -> list[str]:
+        """Each word with one character for each byte or joined pair."""
+        raw = [w.encode() for w in words]
+        ends = np.cumsum([len(w) for w in raw], dtype=np.int64)
+        bytes_ = np.frombuffer(b"".join(raw), np.uint8).astype(np.uint32)
+        if len(bytes_) < 2:
+            return [w.decode("latin-1") for w in raw]
+        pairs = bytes_[:-1] << 8 | bytes_[1:]
+        own, ending, starting = self.own[pairs], self.ending[pairs], self.starting[pairs]
+        between = ends[(ends > 0) & (ends < len(bytes_))] - 1
+        for rank in (own, ending, starting):  # nothing merges across words
+            rank[between] = NEVER
+        joined = own < NEVER
+        joined[1:] &= own[1:] < ending[:-1]
+        joined[:-1] &= own[:-1] < starting[1:]
+        at = np.flatnonzero(joined)
+        bytes_[at] = self.chars[own[at]]
+        kept = np.ones(len(bytes_), bool)
+        kept[at + 1] = False
+        text = bytes_[kept].astype("<u4").tobytes().decode("utf-32-le")
+        upto = np.concatenate(([0], np.cumsum(kept)))[np.concatenate(([0], ends))].tolist()
+        return [text[a:b] for a, b in zip(upto, upto[1:])]
+
+
+def _cut_batch(batch: pa.RecordBatch, words, known: dict[str, int], whole: bytearray, first_merges: FirstMerges) -> pa.RecordBatch:
+    """One row: the batch's documents as numbers of words, and the words that ``known`` lacked.
+
+    ``whole`` marks the known words that were met as a segment of their own, which needs no
+    cutting when it comes again.
+    """
     codes, offsets, parts = segments(batch.column("text"))
     first = len(known)
-    inside = [[known.setdefault(w, len(known)) for w in words.findall(part)] for part in parts]
+    inside = []
+    for part in parts:
+        code = known.get(part, -1)
+        if code < 0 or not whole[code]:
+            found = [known.setdefault(w, len(known)) for w in words.findall(part)]
+            whole.extend(bytes(len(known) - len(whole)))
+            if len(found) == 1 and known.get(part) == found[0]:
+                whole[found[0]] = 1
+            inside.append(found)
+        else:
+            inside.append((code,))
     sizes = np.fromiter(map(len, inside), np.int64, len(inside))
     flat = np.fromiter(chain.from_iterable(inside), np.int32, int(sizes.sum()))
     every = ragged(flat, (np.cumsum(sizes) - sizes)[codes], sizes[codes])
@@ -111,7 +180,7 @@ def _cut_batch(batch: pa.RecordBatch, words, known: dict[str, int]) -> pa.Record
             "ends": [upto[1:].astype("<i8").tobytes()],
             "codes": [every.astype("<i4").tobytes()],
             "first": [first],
-            "words": [[w.encode().decode("latin-1") for w in islice(known, first, None)]],
+            "words": [first_merges(list(islice(known, first, None)))],
         },
         schema=pa.schema([("doc_ids", pa.list_(pa.int64())), ("ends", pa.binary()), ("codes", pa.binary()), ("first", pa.int32()), ("words", pa.list_(pa.string()))]),
     )
@@ -147,16 +216,17 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     chars = [""] * (max(ranks.values()) + 1)
     for piece, rank in ranks.items():
         chars[rank] = _char(piece, rank)
+    first_merges = FirstMerges(ranks, chars)
 
     def cut(batches):
         import regex
 
         words = regex.compile(pattern)
-        known: dict[str, int] = {}
+        known, whole = {}, bytearray()
         for batch in slices(batches, "text", BATCH_BYTES):
             if len(known) > REMEMBERED:
-                known = {}
-            yield _cut_batch(batch, words, known)
+                known, whole = {}, bytearray()
+            yield _cut_batch(batch, words, known, whole, first_merges)
             pa.default_memory_pool().release_unused()
 
     def put_together(batches):

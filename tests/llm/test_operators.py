@@ -190,6 +190,27 @@ def test_byte_pair_merges_are_not_spelled_out_in_plans(docs):
     assert len(bpe.encode(docs, ranks)._jdf.queryExecution().executedPlan().toString()) < 20_000
 
 
+def test_first_merges_are_those_of_the_whole_word():
+    """Joining sure pairs at once leaves fewer pairs to merge one by one, and the same tokens."""
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    chars = [""] * (max(ranks.values()) + 1)
+    for piece, rank in ranks.items():
+        chars[rank] = bpe._char(piece, rank)
+    piece_of = {chars[rank]: piece for piece, rank in ranks.items()}
+
+    def merged(parts: list[bytes]) -> list[bytes]:
+        while True:
+            rank, at = min(((ranks.get(a + b, bpe.NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))), default=(bpe.NEVER, 0))
+            if rank == bpe.NEVER:
+                return parts
+            parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]
+
+    words = ["a", "", *prose(400).split(" "), " whether", "aaaaaaa", " naïveté", "größer", "привет", "中日", "🙂🙂", "\n\n  ", "x"]
+    begun = bpe.FirstMerges(ranks, chars)(words)
+    assert [merged([piece_of[c] for c in w]) for w in begun] == [merged([bytes([b]) for b in w.encode()]) for w in words]
+    assert sum(map(len, begun)) < 0.8 * sum(len(w.encode()) for w in words)
+
+
 def test_byte_pairs_across_batches(spark):
     """Words that a task met in an earlier batch keep their tokens in later ones."""
     import tiktoken

@@ -151,28 +151,37 @@ class FirstMerges:
         return [text[a:b] for a, b in zip(upto, upto[1:])]
 
 
-def _cut_batch(batch: pa.RecordBatch, words, known: dict[str, int], whole: bytearray, first_merges: FirstMerges) -> pa.RecordBatch:
-    """One row: the batch's documents as numbers of words, and the words that ``known`` lacked.
+def cut_words(parts: list[str], words) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """(found, begin, sizes): part i has the words found[begin[i] : begin[i] + sizes[i]].
 
-    ``whole`` marks the known words that were met as a segment of their own, which needs no
-    cutting when it comes again.
+    Parts are cut as one text where that changes no word: a part that starts with a space may
+    follow any that doesn't end in white space.  Searching each by itself takes most of the time.
     """
+    together = np.array([p.startswith(" ") and not p[-1].isspace() for p in parts], bool)
+    joined = [p for p, t in zip(parts, together.tolist()) if t]
+    text = "".join(joined)
+    found = words.findall(text)
+    upto, ends = np.cumsum([len(w) for w in found], dtype=np.int64), np.cumsum([len(p) for p in joined], dtype=np.int64)
+    last = np.searchsorted(upto, ends) + 1
+    if sum(map(len, found)) < len(text) or not np.array_equal(upto[last - 1], ends):
+        together[:], found, last = False, [], last[:0]  # a pattern that skips characters
+    sizes = np.zeros(len(parts), np.int64)
+    sizes[together] = np.diff(last, prepend=0)
+    alone = np.flatnonzero(~together)
+    own = [words.findall(parts[i]) for i in alone.tolist()]
+    sizes[alone] = [len(x) for x in own]
+    begin, order = np.zeros(len(parts), np.int64), np.concatenate((np.flatnonzero(together), alone))
+    begin[order] = np.cumsum(sizes[order]) - sizes[order]
+    return [*found, *chain.from_iterable(own)], begin, sizes
+
+
+def _cut_batch(batch: pa.RecordBatch, words, known: dict[str, int], first_merges: FirstMerges) -> pa.RecordBatch:
+    """One row: the batch's documents as numbers of words, and the words that ``known`` lacked."""
     codes, offsets, parts = segments(batch.column("text"))
     first = len(known)
-    inside = []
-    for part in parts:
-        code = known.get(part, -1)
-        if code < 0 or not whole[code]:
-            found = [known.setdefault(w, len(known)) for w in words.findall(part)]
-            whole.extend(bytes(len(known) - len(whole)))
-            if len(found) == 1 and known.get(part) == found[0]:
-                whole[found[0]] = 1
-            inside.append(found)
-        else:
-            inside.append((code,))
-    sizes = np.fromiter(map(len, inside), np.int64, len(inside))
-    flat = np.fromiter(chain.from_iterable(inside), np.int32, int(sizes.sum()))
-    every = ragged(flat, (np.cumsum(sizes) - sizes)[codes], sizes[codes])
+    found, begin, sizes = cut_words(parts, words)
+    flat = np.fromiter((known.setdefault(w, len(known)) for w in found), np.int32, len(found))
+    every = ragged(flat, begin[codes], sizes[codes])
     upto = np.concatenate(([0], np.cumsum(sizes[codes])))[offsets]
     return pa.RecordBatch.from_pydict(
         {
@@ -222,11 +231,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
         import regex
 
         words = regex.compile(pattern)
-        known, whole = {}, bytearray()
+        known: dict[str, int] = {}
         for batch in slices(batches, "text", BATCH_BYTES):
             if len(known) > REMEMBERED:
-                known, whole = {}, bytearray()
-            yield _cut_batch(batch, words, known, whole, first_merges)
+                known = {}
+            yield _cut_batch(batch, words, known, first_merges)
             pa.default_memory_pool().release_unused()
 
     def put_together(batches):

@@ -211,6 +211,29 @@ def test_first_merges_are_those_of_the_whole_word():
     assert sum(map(len, begun)) < 0.8 * sum(len(w.encode()) for w in words)
 
 
+def test_words_of_many_segments_are_cut_in_one_search():
+    import regex
+
+    class Counted:
+        calls = 0
+
+        def __init__(self, pattern: str):
+            self.pattern = regex.compile(pattern)
+
+        def findall(self, text: str) -> list[str]:
+            self.calls += 1
+            return self.pattern.findall(text)
+
+    parts = ["It's", " (well),", " 12ab", " two\n", "  wide", " ", " it's", "", " é!", "end"]
+    for pattern in (bpe.SPLIT_PATTERN, r"\p{L}+"):
+        words = Counted(pattern)
+        found, begin, sizes = bpe.cut_words(parts, words)
+        assert [found[b : b + n] for b, n in zip(begin, sizes)] == [words.pattern.findall(p) for p in parts]
+    words = Counted(bpe.SPLIT_PATTERN)
+    bpe.cut_words([" " + w for w in prose(400).split()], words)
+    assert words.calls == 1
+
+
 def test_byte_pairs_across_batches(spark):
     """Words that a task met in an earlier batch keep their tokens in later ones."""
     import tiktoken
